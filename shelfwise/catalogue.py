@@ -59,3 +59,12 @@ def kept_lines_from_tables(spark: SparkSession, tables_dir: str, prefix: str = M
     lines = t.listings.select("file_path", "line_no", "product_name", "model_number", "price_local",
                              "sale_price_local", "size_label", "category", "captured_at")
     return kept_lines(lines, files, prefix)
+
+
+def ingest_audit_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered CSV file with its status and kept-row count, from landed tables."""
+    from shelfwise.operators.cleaning import ingest_audit
+
+    t = read_feed_tables(spark, tables_dir)
+    files = classify_files(delivered_files(t.feed_files, t.listings))
+    return ingest_audit(feed_lines(t.listings, session_time_zone(spark)), files)
