@@ -16,6 +16,7 @@ rows use the deduplicated catalogue.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import classify_files, clean_catalogue, cleaned_rows, kept_lines
 from shelfwise.operators.enrichment import enrich_catalogue
@@ -68,3 +69,36 @@ def ingest_audit_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_feed_tables(spark, tables_dir)
     files = classify_files(delivered_files(t.feed_files, t.listings))
     return ingest_audit(feed_lines(t.listings, session_time_zone(spark)), files)
+
+
+def kept_file_lines(spark: SparkSession, tables_dir: str, complete_only: bool = False,
+                    prefix: str = MARKET_PREFIX) -> DataFrame:
+    """All fields of the lines of kept files, missing-value tokens mapped, with the market code.
+
+    With ``complete_only`` lines lacking a name, model number or price are dropped.
+    """
+    from shelfwise.operators.cleaning import complete, lines_of_kept_files, map_missing_tokens, market_code
+
+    t = read_feed_tables(spark, tables_dir)
+    files = classify_files(delivered_files(t.feed_files, t.listings))
+    mapped = map_missing_tokens(lines_of_kept_files(t.listings.drop("country_code"), files))
+    mapped = mapped.withColumn("country_code", market_code(F.col("file_name"), prefix))
+    return complete(mapped) if complete_only else mapped
+
+
+def raw_kept_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of kept files exactly as delivered (no token mapping), with their file's arrival time."""
+    from shelfwise.operators.cleaning import lines_of_kept_files
+
+    t = read_feed_tables(spark, tables_dir)
+    files = classify_files(delivered_files(t.feed_files, t.listings))
+    return lines_of_kept_files(t.listings, files)
+
+
+def kept_files_with_market(spark: SparkSession, tables_dir: str, prefix: str = MARKET_PREFIX) -> DataFrame:
+    """Kept files with their market code, drop and arrival time."""
+    from shelfwise.operators.cleaning import KEPT, market_code
+
+    files = classified_files(spark, tables_dir).where(F.col("status") == KEPT)
+    return files.select("file_path", "file_name", "drop_id", "received_at",
+                        market_code(F.col("file_name"), prefix).alias("country_code"))

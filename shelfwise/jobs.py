@@ -10,10 +10,21 @@ accept parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from shelfwise.catalogue import processed_from_tables
-from shelfwise.plans import assortment, pricing, promotions
+from pyspark.sql import functions as F
+
+from shelfwise.catalogue import (
+    classified_files,
+    ingest_audit_from_tables,
+    kept_file_lines,
+    kept_files_with_market,
+    kept_lines_from_tables,
+    processed_from_tables,
+    raw_kept_file_lines,
+)
+from shelfwise.operators import cleaning
+from shelfwise.plans import assortment, history, pricing, promotions, quality
 from shelfwise.schema import PROCESSED_COLUMNS
+from shelfwise.sources.feed_tables import is_direct_csv, read_feed_tables
 
 
 def _points_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,3 +172,84 @@ def catalogue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def processed_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assortment.processed_preview(_rows_view(spark, tables_dir))
+
+
+# History across deliveries, from kept lines of the landed tables.
+
+def catalogue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.upsert_view(history.current_catalogue(kept_lines_from_tables(spark, tables_dir)))
+
+
+def price_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.price_versions(kept_lines_from_tables(spark, tables_dir))
+
+
+def price_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.price_change_log(kept_lines_from_tables(spark, tables_dir))
+
+
+def sale_start_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.sale_start_events(kept_lines_from_tables(spark, tables_dir))
+
+
+def assortment_changes_between_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.assortment_changes(kept_files_with_market(spark, tables_dir),
+                                      kept_lines_from_tables(spark, tables_dir))
+
+
+def model_launches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.model_launches(kept_lines_from_tables(spark, tables_dir))
+
+
+# Feed quality, from the landed tables.
+
+def rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.rejected_files(classified_files(spark, tables_dir))
+
+
+def incomplete_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.incomplete_lines_report(kept_file_lines(spark, tables_dir))
+
+
+def duplicate_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_lines_report(raw_kept_file_lines(spark, tables_dir))
+
+
+def price_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.price_parse_failures(kept_lines_from_tables(spark, tables_dir))
+
+
+def swapped_price_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.swapped_price_rows(kept_lines_from_tables(spark, tables_dir))
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ff = read_feed_tables(spark, tables_dir).feed_files
+    return quality.schema_drift_report(ff.where(is_direct_csv(F.col("file_path"), F.col("file_name"))))
+
+
+def late_capture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_capture_report(raw_kept_file_lines(spark, tables_dir))
+
+
+def drop_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    drops = read_feed_tables(spark, tables_dir).feed_files.select("drop_id").distinct()
+    return quality.drop_completeness(classified_files(spark, tables_dir), drops)
+
+
+def rollup_overlap_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_feed_tables(spark, tables_dir)
+    files = t.feed_files.where(is_direct_csv(F.col("file_path"), F.col("file_name")))
+    return quality.rollup_overlap_check(files, t.listings)
+
+
+def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest_audit_from_tables(spark, tables_dir)
+
+
+def approx_distinct_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.approx_distinct_pages(read_feed_tables(spark, tables_dir).listings)
+
+
+def sampled_listing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.sampled_lines(kept_lines_from_tables(spark, tables_dir), 0.01, 7)

@@ -1,7 +1,7 @@
 -- Processed catalogue from the landed feed tables, for DuckDB.
 -- Views: feed_files, listings, fx_rates.  Defines the CTEs classified_files,
--- kept_feed_lines, cleaned, processed and price_points; a report appends its
--- own CTEs and final SELECT.
+-- mapped_lines, kept_feed_lines, cleaned, processed, kept_priced_lines,
+-- kept_raw_lines and price_points; a report appends its own CTEs and SELECT.
 WITH delivered AS (
   SELECT f.file_path, f.file_name, f.drop_id, f.received_at, f.header
   FROM feed_files f
@@ -81,6 +81,18 @@ processed AS (
     p.size_label, p.category
   FROM priced p LEFT JOIN fx_rates r ON p.market = r.country_code
 ),
+kept_priced_lines AS (
+  SELECT k.*,
+    CASE WHEN pn IS NOT NULL THEN greatest(pn, coalesce(sn, pn)) END AS list_local,
+    CASE WHEN pn IS NOT NULL THEN least(pn, coalesce(sn, pn)) END AS current_local
+  FROM (SELECT *, TRY_CAST(NULLIF(regexp_replace(price_local, '[^0-9.]', '', 'g'), '') AS DOUBLE) AS pn,
+               TRY_CAST(NULLIF(regexp_replace(sale_price_local, '[^0-9.]', '', 'g'), '') AS DOUBLE) AS sn
+        FROM kept_feed_lines) k
+),
+kept_raw_lines AS (
+  SELECT l.*, c.received_at AS file_received_at
+  FROM listings l JOIN classified_files c ON l.file_path = c.file_path AND c.status = 'kept'
+),
 price_points AS (
   SELECT DISTINCT country_code, model_number, current_price_usd
   FROM processed WHERE current_price_usd IS NOT NULL
