@@ -22,7 +22,7 @@ from shelfwise.catalogue import (
     raw_kept_file_lines,
 )
 from shelfwise.operators import cleaning
-from shelfwise.plans import assortment, history, pricing, promotions, quality
+from shelfwise.plans import analytics, assortment, history, pricing, promotions, quality
 from shelfwise.schema import PROCESSED_COLUMNS
 from shelfwise.sources.feed_tables import is_direct_csv, read_feed_tables
 
@@ -253,3 +253,25 @@ def approx_distinct_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_listing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.sampled_lines(kept_lines_from_tables(spark, tables_dir), 0.01, 7)
+
+
+# Model-based analyses.
+
+def cross_market_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.cross_market_price_index(_points_view(spark, tables_dir), "US")
+
+
+def market_similarity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.market_similarity_groups(_points_view(spark, tables_dir))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.price_outliers(_points_view(spark, tables_dir))
+
+
+def category_from_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.category_from_name(_points_view(spark, tables_dir))
+
+
+def market_price_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.market_price_clusters(_points_view(spark, tables_dir))

@@ -48,6 +48,7 @@ def pair_shared_counts(pairs: DataFrame) -> DataFrame:
     ``pairs`` holds distinct (country_code, model_number).  On the diagonal,
     ``shared_models`` is the market's own range size.
     """
+    pairs = pairs.persist()  # read for the codes, the bit sets and the sums
     codes = market_codes(pairs)
     bits = model_market_bits(pairs, codes)
     sums = pairs.join(bits, "model_number").groupBy("country_code").agg(*[
