@@ -4,8 +4,12 @@ Every vertex starts with its own id as label; in each round a vertex takes the
 smallest label among itself and its neighbours.  Each round is one join and
 one aggregation by vertex, so the work spreads over the cluster; the loop stops
 when a round changes nothing.  The label of a component is its smallest
-vertex id.  Lineage is cut every few rounds with ``checkpoint`` when a
-checkpoint folder is configured.
+vertex id.
+
+Each round's labels are checkpointed to the configured checkpoint folder, so
+a round reads the previous round's result instead of recomputing the whole
+chain and the plans do not grow with the rounds; without a checkpoint folder
+they are persisted instead.
 """
 
 from __future__ import annotations
@@ -14,27 +18,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000,
-                         checkpoint_every: int = 5) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Cuts the lineage of a small intermediate table (checkpoint, or persist without a folder)."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``(id, component)`` for every vertex; ``edges`` holds undirected ``(src, dst)`` pairs."""
-    spark = vertices.sparkSession
-    can_checkpoint = bool(spark.sparkContext.getCheckpointDir())
-    links = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = vertices.select("id", F.col("id").alias("component"))
-    for round_no in range(1, max_rounds + 1):
+    links = materialize(edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    labels = materialize(vertices.select("id", F.col("id").alias("component")))
+    for _ in range(max_rounds):
         offers = (
             links.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("_offer"))
         )
-        updated = (
-            labels.join(offers, "id", "left")
-            .select("id", F.least("component", F.coalesce("_offer", "component")).alias("component"))
-        )
-        if can_checkpoint and round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "id").where(
-            F.col("component") != F.col("_old")).limit(1).count()
-        labels = updated
+        best = F.least("component", F.coalesce("_offer", "component"))
+        updated = labels.join(offers, "id", "left").select(
+            "id", best.alias("component"), (best < F.col("component")).alias("_changed"))
+        updated = materialize(updated)
+        changed = updated.where("_changed").limit(1).count()
+        labels = updated.select("id", "component")
         if changed == 0:
             break
     return labels

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.graph import materialize
+
 
 def market_codes(df: DataFrame) -> list[str]:
     """The sorted distinct market codes (a list bounded by the number of countries)."""
@@ -48,13 +50,13 @@ def pair_shared_counts(pairs: DataFrame) -> DataFrame:
     ``pairs`` holds distinct (country_code, model_number).  On the diagonal,
     ``shared_models`` is the market's own range size.
     """
-    pairs = pairs.persist()  # read for the codes, the bit sets and the sums
     codes = market_codes(pairs)
     bits = model_market_bits(pairs, codes)
     sums = pairs.join(bits, "model_number").groupBy("country_code").agg(*[
         F.sum(F.shiftright(F.col(f"_w{j // 64}"), j % 64).bitwiseAND(F.lit(1))).alias(f"_s{j}")
         for j in range(len(codes))
     ])
+    sums = materialize(sums)  # one row per market, read by every use of the result
     cells = F.array(*[
         F.struct(F.lit(code).alias("market_b"), F.col(f"_s{j}").cast("long").alias("shared_models"))
         for j, code in enumerate(codes)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from shelfwise.operators.fixed_effects import market_effects
-from shelfwise.operators.graph import connected_components
+from shelfwise.operators.graph import connected_components, materialize
 from shelfwise.operators.grains import price_points
 from shelfwise.plans.assortment import market_pair_overlap
 from shelfwise.plans.pricing import BAND_LABELS, price_band
@@ -49,9 +49,8 @@ def market_similarity_groups(df: DataFrame, min_jaccard: float = 0.5) -> DataFra
         F.col("market_a").alias("src"), F.col("market_b").alias("dst"))
     vertices = df.select(F.col("country_code").alias("id")).distinct()
     # Both tables are bounded by the number of markets (squared for the edges);
-    # keeping them cached stops every propagation round from recomputing them.
-    edges, vertices = edges.persist(), vertices.persist()
-    groups = connected_components(vertices, edges)
+    # materialising them stops every propagation round from recomputing them.
+    groups = connected_components(materialize(vertices), materialize(edges))
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "component").select(
         F.col("id").alias("country_code"), F.col("component").alias("group_id"), "group_size")
@@ -161,7 +160,7 @@ def market_price_profiles(df: DataFrame, categories=CATEGORIES, labels=BAND_LABE
 
 def market_price_clusters(df: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """Markets clustered (k-means on standardised profiles) by price level across categories and bands."""
-    prof = market_price_profiles(df).persist()  # one row per market, read by every fitting pass
+    prof = materialize(market_price_profiles(df))  # one row per market, read by every fitting pass
     feats = [c for c in prof.columns if c != "country_code"]
     n = prof.count()
     if n == 0:

@@ -20,7 +20,8 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session("shelfwise-tests", master="local[4]",
-                            conf={"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"})
+                            conf={"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8",
+                                  "spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
