@@ -15,9 +15,19 @@ MISSING_TOKENS = (
 )
 
 
-def null_if_missing(col: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    """Null when the whole field is one of the missing-value tokens."""
-    return F.when(~col.isin(*tokens), col)
+def missing_tokens_array(tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
+    """The tokens as one literal array column, to share between many fields."""
+    return F.array(*[F.lit(t) for t in tokens])
+
+
+def null_if_missing(col: Column, tokens: tuple[str, ...] | Column = MISSING_TOKENS) -> Column:
+    """Null when the whole field is one of the missing-value tokens.
+
+    ``tokens`` may be the array from ``missing_tokens_array`` when many fields
+    are mapped at once.
+    """
+    listed = tokens if isinstance(tokens, Column) else missing_tokens_array(tokens)
+    return F.when(~F.array_contains(listed, col), col)
 
 
 def is_truthy(col: Column) -> Column:

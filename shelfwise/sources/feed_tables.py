@@ -16,6 +16,21 @@ from pyspark.sql import functions as F
 from shelfwise.schema import CAPTURE_TIME_FORMAT, FEED_COLUMNS
 
 
+# Declared schemas of the landed tables: reading with them skips schema
+# inference, and a table that drifts from them fails loudly at the scan.
+FEED_FILES_SCHEMA = (
+    "file_path string, drop_id bigint, file_name string, received_at timestamp, "
+    "header array<string>, n_bytes bigint"
+)
+LISTINGS_SCHEMA = (
+    "file_path string, line_no int, product_id string, product_name string, model_number string, "
+    "price_local string, sale_price_local string, size_label string, color string, category string, "
+    "gtin string, rating string, review_count string, product_url string, description string, "
+    "captured_at timestamp, country_code string, gender string, overflow string"
+)
+FX_RATES_SCHEMA = "country_code string, units_per_usd double"
+
+
 @dataclass(frozen=True)
 class FeedTables:
     """The landed tables of a set of deliveries and the rate lookup."""
@@ -29,15 +44,15 @@ def read_feed_tables(spark: SparkSession, tables_dir: str) -> FeedTables:
     """Read ``feed_files``, ``listings`` and ``fx_rates`` Parquet tables from a folder."""
     base = tables_dir.rstrip("/")
     return FeedTables(
-        feed_files=spark.read.parquet(f"{base}/feed_files.parquet"),
-        listings=spark.read.parquet(f"{base}/listings.parquet"),
-        fx_rates=spark.read.parquet(f"{base}/fx_rates.parquet"),
+        feed_files=spark.read.schema(FEED_FILES_SCHEMA).parquet(f"{base}/feed_files.parquet"),
+        listings=spark.read.schema(LISTINGS_SCHEMA).parquet(f"{base}/listings.parquet"),
+        fx_rates=spark.read.schema(FX_RATES_SCHEMA).parquet(f"{base}/fx_rates.parquet"),
     )
 
 
 def read_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``fx_rates`` lookup as (country_code, exchange_rate_to_usd)."""
-    rates = spark.read.parquet(f"{tables_dir.rstrip('/')}/fx_rates.parquet")
+    rates = spark.read.schema(FX_RATES_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/fx_rates.parquet")
     return rates.select("country_code", F.col("units_per_usd").cast("double").alias("exchange_rate_to_usd"))
 
 
