@@ -96,25 +96,52 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*PROCESSED_COLUMNS, *[c for c in df.columns if c not in PROCESSED_COLUMNS])
 
 
+def write_serving_table(spark: SparkSession, processed: DataFrame, serving_path: str,
+                        table: str = SERVING_TABLE, model_buckets: int = 16) -> None:
+    """Replaces the serving table: partitioned by market, bucketed and sorted by model.
+
+    The rows are hash-partitioned on (market, model) before the write, so a
+    market holding a large share of the rows is spread over many tasks; each
+    market folder then holds ``model_buckets`` files, one per model bucket,
+    sorted by model.  The table is registered in the session catalog under
+    ``table`` with its data at ``serving_path`` (an external table), and
+    bucketed scans are switched on so that an equality filter on the model
+    reads only the bucket that can hold it.
+    """
+    if spark.catalog.tableExists(table) and any(
+            t.name == table and t.isTemporary for t in spark.catalog.listTables()):
+        spark.catalog.dropTempView(table)
+    (processed.repartition("country_code", "model_number")
+     .write.mode("overwrite").partitionBy("country_code")
+     .bucketBy(model_buckets, "model_number").sortBy("model_number")
+     .option("path", serving_path).saveAsTable(table))
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+
+
 def publish_catalogue(spark: SparkSession, processed: DataFrame, serving_path: str,
-                      table: str = SERVING_TABLE, check_markets: int = 5) -> DataFrame:
+                      table: str = SERVING_TABLE, check_markets: int = 5, model_buckets: int = 16) -> DataFrame:
     """Publishes the processed rows as the serving table and runs the load check.
 
-    The table is partitioned by market (a market filter reads one folder) and
-    range-clustered and sorted by model within each market (a model filter
-    skips row groups by their statistics).  It is registered for SQL under
-    ``table``.  Returns the row counts of the ``check_markets`` smallest markets.
+    A market filter reads one market folder, a model filter one bucket file
+    per market (see ``write_serving_table``).  Returns the row counts of the
+    ``check_markets`` smallest markets, read from the published table.
     """
-    write_stage(processed, serving_path, partition_by=["country_code"],
-                cluster_by=["country_code", "model_number"])
-    read_processed(spark, serving_path).createOrReplaceTempView(table)
+    write_serving_table(spark, processed, serving_path, table, model_buckets)
     return assortment.market_row_counts(spark.table(table), check_markets)
 
 
 def model_lookup(spark: SparkSession, table: str = SERVING_TABLE, model: str | None = None) -> DataFrame:
-    """Every row of one model in every market, from the published table."""
+    """Every row of one model in every market, from the published table.
+
+    The default model (the one with the most price points) is looked up first,
+    so that the lookup itself is an equality filter on a literal: it prunes the
+    model buckets and skips row groups by their statistics.
+    """
     served = spark.table(table)
-    rows = pricing.rows_of_model(served, model)
+    if model is None:
+        top = pricing.most_priced_model(served).first()
+        model = top[0] if top else None
+    rows = served.where(F.col("model_number") == F.lit(model)) if model is not None else served.limit(0)
     return rows.select("country_code", "model_number", "size_label", "is_on_sale", "discount_percent",
                        "price_usd", "current_price_usd")
 
@@ -172,10 +199,8 @@ def run_all_stages(spark: SparkSession, drops_root: str, rates: DataFrame, work_
     if not done(layout.processed):
         enrich_stage(spark, layout.cleaned, rates, layout.processed)
     if not done(layout.serving):
-        write_stage(read_processed(spark, layout.processed), layout.serving, partition_by=["country_code"],
-                    cluster_by=["country_code", "model_number"])
+        write_serving_table(spark, read_processed(spark, layout.processed), layout.serving)
     served = read_processed(spark, layout.serving)
-    served.createOrReplaceTempView(SERVING_TABLE)
     for name, report in REPORTS.items():
         if not done(layout.report(name)):
             write_stage(report(served), layout.report(name))

@@ -124,6 +124,9 @@ def test_publish_prunes_partitions_and_pushes_model_filter(spark, delivered, rat
     assert "PartitionFilters: [isnotnull(country_code" in plan and "EqualTo(model_number,A)" in plan
     lookup = pipeline.model_lookup(spark, "served_test", "A")
     assert lookup.count() == processed.where(F.col("model_number") == "A").count()
+    lookup_plan = lookup._jdf.queryExecution().executedPlan().toString()
+    assert "SelectedBucketsCount: 1 out of 16" in lookup_plan
+    assert pipeline.model_lookup(spark, "served_test").count() == lookup.count()
 
 
 def test_export_to_embedded_database(spark, delivered, rates, tmp_path):
