@@ -17,6 +17,7 @@ from pyspark.sql.functions import pandas_udf
 from shelfwise.operators.fixed_effects import market_effects
 from shelfwise.operators.graph import connected_components, materialize
 from shelfwise.operators.grains import price_points
+from shelfwise.operators.quantiles import exact_median
 from shelfwise.plans.assortment import market_pair_overlap
 from shelfwise.plans.pricing import BAND_LABELS, price_band
 
@@ -61,16 +62,14 @@ def price_outliers(df: DataFrame, min_points: int = 5, cutoff: float = 3.5) -> D
 
     ``robust_z = |x - M| / (1.4826 * D)`` with ``x`` the log price, ``M`` the
     model's median log price and ``D`` the median absolute deviation; models
-    with fewer than ``min_points`` points or ``D = 0`` are skipped.  Medians
-    are exact per model; a model's points are bounded by markets times prices.
+    with fewer than ``min_points`` points or ``D = 0`` are skipped.  Both
+    medians are exact and never gather a model's points in one task.
     """
     pts = price_points(df).where(F.col("current_price_usd") > 0).withColumn("_x", F.log("current_price_usd"))
-    center = (
-        pts.groupBy("model_number").agg(F.count(F.lit(1)).alias("_n"), F.median("_x").alias("_m"))
-        .where(F.col("_n") >= min_points)
-    )
+    sizes = pts.groupBy("model_number").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_points)
+    center = exact_median(pts.join(sizes, "model_number"), ["model_number"], "_x", "_m")
     dev = pts.join(center, "model_number").withColumn("_ad", F.abs(F.col("_x") - F.col("_m")))
-    spread = dev.groupBy("model_number").agg(F.median("_ad").alias("_d")).where(F.col("_d") > 0)
+    spread = exact_median(dev, ["model_number"], "_ad", "_d").where(F.col("_d") > 0)
     z = F.col("_ad") / (F.lit(1.4826) * F.col("_d"))
     return (
         dev.join(spread, "model_number")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.exact import half_up_ratio, to_units
 from shelfwise.operators.grains import min_price_per_model, price_points
+from shelfwise.operators.quantiles import exact_median, exact_median_all
 
 BAND_LABELS = ("1. budget", "2. mid-range", "3. premium")
 
@@ -166,17 +167,18 @@ def price_index_vs_base(df: DataFrame, base: str = "US") -> DataFrame:
 
     For each market and model, ``m`` is its smallest positive dollar price.  The
     base market's prices are one row per model and are joined by model; the
-    median per market is Spark's exact percentile.
+    median per market is exact and does not gather a market in one task
+    (``operators.quantiles``).
     """
     m = min_price_per_model(df, positive=True)
     base_m = m.where(F.col("country_code") == F.lit(base)).select("model_number", F.col("m").alias("m_base"))
-    return (
-        m.where(F.col("country_code") != F.lit(base))
-        .join(base_m, "model_number")
-        .groupBy("country_code")
-        .agg(F.count(F.lit(1)).alias("shared_models"),
-             F.median(F.col("m") / F.col("m_base")).alias("price_ratio_median"))
+    ratios = (
+        m.where(F.col("country_code") != F.lit(base)).join(base_m, "model_number")
+        .select("country_code", (F.col("m") / F.col("m_base")).alias("_ratio"))
     )
+    shared = ratios.groupBy("country_code").agg(F.count(F.lit(1)).alias("shared_models"))
+    medians = exact_median(ratios, ["country_code"], "_ratio", "price_ratio_median")
+    return shared.join(medians, "country_code")
 
 
 def market_pair_price_gap(df: DataFrame, a: str = "GB", b: str = "FR") -> DataFrame:
@@ -217,24 +219,21 @@ def implied_fx_rates(df: DataFrame, base: str = "US") -> DataFrame:
         df.where((F.col("country_code") == F.lit(base)) & (F.col("current_price_usd") > 0))
         .groupBy("model_number").agg(F.min("current_price_usd").alias("u"))
     )
-    return (
-        c.join(u, "model_number")
-        .groupBy("country_code")
-        .agg(F.count(F.lit(1)).alias("shared_models"),
-             F.median(F.col("c") / F.col("u")).alias("implied_units_per_usd"))
-    )
+    ratios = c.join(u, "model_number").select("country_code", (F.col("c") / F.col("u")).alias("_ratio"))
+    shared = ratios.groupBy("country_code").agg(F.count(F.lit(1)).alias("shared_models"))
+    return shared.join(exact_median(ratios, ["country_code"], "_ratio", "implied_units_per_usd"), "country_code")
 
 
 def market_scale_check(df: DataFrame, high: float = 3.0) -> DataFrame:
     """Markets whose median dollar price sits far from the median of all markets.
 
     A ratio above ``high`` or below ``1/high`` is the mark of locale-broken price
-    parsing or a wrong rate.  The overall median is an uncorrelated scalar
-    subquery over all price points.
+    parsing or a wrong rate.  Both medians are exact without gathering a market
+    (or all points) in one task; the overall one is read as a scalar subquery.
     """
     pts = price_points(df)
-    overall = pts.agg(F.median("current_price_usd")).scalar()
-    per_market = pts.groupBy("country_code").agg(F.median("current_price_usd").alias("median_price_usd"))
+    overall = exact_median_all(pts, "current_price_usd", "_overall").scalar()
+    per_market = exact_median(pts, ["country_code"], "current_price_usd", "median_price_usd")
     ratio = F.col("median_price_usd") / overall
     return per_market.select(
         "country_code", "median_price_usd", ratio.alias("ratio_to_all"),
