@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.graph import materialize
+
 
 def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
     """``keys`` plus the exact median of ``value`` (nulls ignored) per group, as ``out``."""
@@ -22,7 +24,10 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     )
-    ranged = counts.repartitionByRange(*keys, value).withColumn("_slice", F.spark_partition_id())
+    # Range boundaries are sampled from the input, whose order after a shuffle is
+    # not fixed; the slice ids are therefore materialised once so that every
+    # branch below sees the same slices.
+    ranged = materialize(counts.repartitionByRange(*keys, value).withColumn("_slice", F.spark_partition_id()))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_upto", F.sum("_c").over(in_slice)).withColumn(
         "_slice_total", F.sum("_c").over(Window.partitionBy(*keys, "_slice")))

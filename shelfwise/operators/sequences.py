@@ -1,0 +1,55 @@
+"""Previous-row values within ordered groups, without putting a large group in one task.
+
+A window partitioned by the group key puts every row of a group in one task.
+Here the rows are range-partitioned on (key, order), which splits a large
+group over many tasks in order; each task takes the previous row within its
+slice, and the first row of a slice takes the last row of the group's
+previous slice from a small table with one row per group and slice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfwise.operators.graph import materialize
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in keys]
+    joined = left.join(renamed, cond, how)
+    return joined.drop(*[f"_r_{c}" for c in keys])
+
+
+def previous_values(df: DataFrame, keys: list[str], order: list[Column], order_names: list[str],
+                    columns: list[str], prefix: str = "_prev_", descending: bool = False) -> DataFrame:
+    """Adds ``prefix + c`` (the previous row's ``c`` in ``order`` within ``keys``) and ``_has_prev``.
+
+    ``order`` gives the sort expressions (with their null order) and
+    ``order_names`` the plain column names they sort on, for the struct used to
+    find each slice's last row; ``descending`` says that ``order`` sorts those
+    columns from largest to smallest (then the previous row is the next one in
+    ascending order).
+    """
+    # Range boundaries are sampled from the input, whose order after a shuffle is
+    # not fixed; the slice ids are therefore materialised once so that every
+    # branch below sees the same slices.
+    ranged = materialize(
+        df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn("_slice", F.spark_partition_id()))
+    w = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    local = ranged.select(
+        "*",
+        *[F.lag(c).over(w).alias(prefix + c) for c in columns],
+        (F.row_number().over(w) == 1).alias("_slice_first"))
+    pick = F.min_by if descending else F.max_by
+    lasts = local.groupBy(*keys, "_slice").agg(
+        pick(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in order_names])).alias("_last"))
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    carried = lasts.select(*keys, "_slice", F.lag("_last").over(by_slice).alias("_carry"))
+    joined = _null_safe_join(local, carried, [*keys, "_slice"])
+    return joined.select(
+        *[c for c in df.columns],
+        *[F.when(F.col("_slice_first"), F.col(f"_carry.{c}")).otherwise(F.col(prefix + c)).alias(prefix + c)
+          for c in columns],
+        (~F.col("_slice_first") | F.col("_carry").isNotNull()).alias("_has_prev"))
