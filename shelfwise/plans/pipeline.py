@@ -100,10 +100,11 @@ def write_serving_table(spark: SparkSession, processed: DataFrame, serving_path:
                         table: str = SERVING_TABLE, model_buckets: int = 16) -> None:
     """Replaces the serving table: partitioned by market, bucketed and sorted by model.
 
-    The rows are hash-partitioned on (market, model) before the write, so a
-    market holding a large share of the rows is spread over many tasks; each
-    market folder then holds ``model_buckets`` files, one per model bucket,
-    sorted by model.  The table is registered in the session catalog under
+    The rows are hash-partitioned on (market, model bucket) before the write,
+    so a market holding a large share of the rows is spread over
+    ``model_buckets`` tasks and each market folder holds one file per bucket,
+    sorted by model; choose ``model_buckets`` so that the largest market
+    divided by it fits one task.  The table is registered in the session catalog under
     ``table`` with its data at ``serving_path`` (an external table), and
     bucketed scans are switched on so that an equality filter on the model
     reads only the bucket that can hold it.
@@ -111,7 +112,11 @@ def write_serving_table(spark: SparkSession, processed: DataFrame, serving_path:
     if spark.catalog.tableExists(table) and any(
             t.name == table and t.isTemporary for t in spark.catalog.listTables()):
         spark.catalog.dropTempView(table)
-    (processed.repartition("country_code", "model_number")
+    # Spark's bucket of a row is pmod(murmur3(model), buckets); hashing on (market,
+    # bucket) sends each (market, bucket) pair to one task, so each pair is one
+    # file, and a large market is spread over ``model_buckets`` tasks.
+    bucket = F.pmod(F.hash(F.col("model_number")), F.lit(model_buckets))
+    (processed.repartition(F.col("country_code"), bucket)
      .write.mode("overwrite").partitionBy("country_code")
      .bucketBy(model_buckets, "model_number").sortBy("model_number")
      .option("path", serving_path).saveAsTable(table))
