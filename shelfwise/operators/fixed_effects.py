@@ -10,7 +10,7 @@ are the model's observation count and sum of ``y``, ``N_i`` and ``S_i`` the
 market's.  The matrix is markets by markets, so it is small however many
 models and observations there are.  It is built with two aggregations (per
 model, then per market, each with a map-side partial step and one sum per
-market column) and only the finished matrix reaches the driver, where the
+market column) and only the finished matrix reaches the Spark driver, where the
 connected part of the base market is solved with ``a[base] = 0``.
 """
 
