@@ -15,19 +15,19 @@ MISSING_TOKENS = (
 )
 
 
-def missing_tokens_array(tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
-    """The tokens as one literal array column, to share between many fields."""
-    return F.array(*[F.lit(t) for t in tokens])
+def missing_token_literals(tokens: tuple[str, ...] = MISSING_TOKENS) -> list[Column]:
+    """The tokens as literal columns, built once and shared between many fields."""
+    return [F.lit(t) for t in tokens]
 
 
-def null_if_missing(col: Column, tokens: tuple[str, ...] | Column = MISSING_TOKENS) -> Column:
+def null_if_missing(col: Column, tokens: tuple[str, ...] | list[Column] = MISSING_TOKENS) -> Column:
     """Null when the whole field is one of the missing-value tokens.
 
-    ``tokens`` may be the array from ``missing_tokens_array`` when many fields
-    are mapped at once.
+    ``tokens`` may be the list from ``missing_token_literals`` when many fields
+    are mapped at once.  ``isin`` with many literals becomes a hash-set lookup.
     """
-    listed = tokens if isinstance(tokens, Column) else missing_tokens_array(tokens)
-    return F.when(~F.array_contains(listed, col), col)
+    listed = tokens if isinstance(tokens, list) else missing_token_literals(tokens)
+    return F.when(~col.isin(*listed), col)
 
 
 def is_truthy(col: Column) -> Column:

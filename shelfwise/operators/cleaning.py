@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import missing_tokens_array, null_if_missing
+from shelfwise.functions.text import missing_token_literals, null_if_missing
 from shelfwise.schema import (
     CLEANED_COLUMNS,
     FEED_COLUMNS,
@@ -76,7 +76,7 @@ def lines_of_kept_files(lines: DataFrame, classified: DataFrame) -> DataFrame:
 def map_missing_tokens(lines: DataFrame, columns=FEED_COLUMNS) -> DataFrame:
     """Whole-field missing-value tokens become null in the text data columns present."""
     text = {f.name for f in lines.schema.fields if f.dataType.typeName() == "string"}
-    tokens = missing_tokens_array()
+    tokens = missing_token_literals()
     return lines.withColumns({c: null_if_missing(F.col(c), tokens) for c in columns if c in text})
 
 
