@@ -135,3 +135,15 @@ def test_no_python_udf_in_report_plans(catalogue):
 def test_rate_lookup_is_broadcast(catalogue):
     plan = catalogue._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_catalogue_profile(catalogue):
+    from shelfwise.schema import PROCESSED_COLUMNS
+    prof = {r[0]: tuple(r[1:]) for r in assortment.catalogue_profile(catalogue, list(PROCESSED_COLUMNS)).collect()}
+    assert list(prof) == list(PROCESSED_COLUMNS)
+    assert prof["model_number"] == (11, 0, 5)
+    assert prof["price_local"] == (11, 1, 8)
+    assert prof["sale_price_local"] == (11, 5, 5)
+    assert prof["exchange_rate_to_usd"] == (11, 2, 3)
+    assert prof["price_usd"] == (11, 3, 4)
+    assert prof["is_on_sale"] == (11, 0, 2)
