@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,22 +18,23 @@ _BYTE[0] = 0
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
-def byte_classes(separators: bytes) -> bytes:
-    """Translation table: separators become 0, A-Z become lower case, other bytes stay.
+def byte_classes(separators: bytes, lower: bool = True) -> bytes:
+    """Translation table: separators become 0, A-Z become lower case if asked, other bytes stay.
 
     A NUL that is no separator becomes 0xFF, a byte that UTF-8 never uses.
     """
     table = bytearray(range(256))
     table[0] = 0xFF
     for c in range(ord("A"), ord("Z") + 1):
-        table[c] = c + 32
+        table[c] = c + 32 * lower
     for c in separators:
         table[c] = 0
     return bytes(table)
 
 
 # Words split at white space only, and words of ASCII letters, digits and all non-ASCII characters.
-SPACED = byte_classes(b" \t\n\v\f\r")
+SPACE = b" \t\n\v\f\r"
+SPACED = byte_classes(SPACE)
 ALPHANUMERIC = byte_classes(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
@@ -66,8 +68,27 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = end
 
 
+class Words(NamedTuple):
+    """The words of several texts, in order."""
+
+    hashes: np.ndarray  # of each word
+    at: np.ndarray  # index of each text's first word, and the number of words
+    starts: np.ndarray  # where each word begins in data
+    data: bytes  # all texts in UTF-8
+
+    def segment(self, i: int) -> bytes:
+        """Word ``i`` with the separators that follow it."""
+        return self.data[self.starts[i]:self.starts[i + 1] if i + 1 < len(self.starts) else len(self.data)]
+
+
 def hash_words(texts: pa.Array, classes: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text the index of its first word (one entry more at the end).
+    """Hashes of all words in order, and for each text the index of its first word (one entry more at the end)."""
+    found = find_words(texts, classes)
+    return found.hashes, found.at
+
+
+def find_words(texts: pa.Array, classes: bytes) -> Words:
+    """All words of ``texts``, separated as ``classes`` says.
 
     Null texts have no words.  Words that differ have different hashes, up to
     64-bit collisions.
@@ -75,9 +96,11 @@ def hash_words(texts: pa.Array, classes: bytes) -> tuple[np.ndarray, np.ndarray]
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
-    if data is None or offsets[-1] == offsets[0]:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    raw = np.frombuffer(data.slice(int(offsets[0]), int(offsets[-1] - offsets[0])).to_pybytes().translate(classes), np.uint8)
+    data = data.slice(int(offsets[0]), int(offsets[-1] - offsets[0])).to_pybytes() if data is not None else b""
+    none = Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.int64), data)
+    if not data:
+        return none
+    raw = np.frombuffer(data.translate(classes), np.uint8)
     offsets = offsets - offsets[0]
     inside = raw != 0
     first = inside.copy()
@@ -86,7 +109,7 @@ def hash_words(texts: pa.Array, classes: bytes) -> tuple[np.ndarray, np.ndarray]
     first[heads] = inside[heads]  # a word ends where its text ends
     starts = np.flatnonzero(first)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return none
     hashes = np.empty(len(starts), np.uint64)
     ends = np.append(starts[1:], len(raw))
     powers = _powers(int((ends - starts).max()))
@@ -98,7 +121,7 @@ def hash_words(texts: pa.Array, classes: bytes) -> tuple[np.ndarray, np.ndarray]
         values *= powers[np.arange(lo, hi) - np.repeat(starts[at:to], length)]
         hashes[at:to] = np.add.reduceat(values, starts[at:to] - lo)
         at = to
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return Words(mix(hashes), np.searchsorted(starts, offsets), starts, data)
 
 
 def hash_word(word: str, classes: bytes = ALPHANUMERIC) -> int:
