@@ -24,6 +24,7 @@ from shelfwise.llm.words import text_chunks
 ORDER = 4
 _STEP = np.uint64(0x9E3779B97F4A7C15 | 1)
 UNKNOWN = "und"
+LEAST_EXCESS = 6.0
 
 
 @lru_cache(maxsize=1)
@@ -182,12 +183,14 @@ def _kneser_ney(grams: np.ndarray, language: np.ndarray, counts: np.ndarray, lan
 
 
 def fit_language_models(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                        sample: int = 1500, margin: float = 1.5) -> LanguageModels:
+                        sample: int = 1500, margin: float = 2.0) -> LanguageModels:
     """Fit on about ``sample`` labelled documents per language, chosen by a hash of their id.
 
     Rows with a null language or text are left out.  Three quarters of the
     sample are counted; the rest calibrates rejection: ``margin`` times the
-    largest excess that a calibration text shows is allowed.
+    largest excess that a calibration text shows is allowed, or ``margin``
+    times ``LEAST_EXCESS``, so that short or mixed texts stay when the sample
+    happens to hold none.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
@@ -232,7 +235,7 @@ def fit_language_models(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     models.usual, models.allowed = np.full(len(languages), -models.floor), np.full(len(languages), np.inf)
     for row, texts in held.groupby("own"):
         models.usual[row] = np.average(texts["entropy"], weights=np.minimum(texts["n"], 1000))
-        models.allowed[row] = margin * max(_excess(texts["entropy"] - models.usual[row], texts["n"].to_numpy()).max(), 1.0)
+        models.allowed[row] = margin * max(_excess(texts["entropy"] - models.usual[row], texts["n"].to_numpy()).max(), LEAST_EXCESS)
     return models
 
 
