@@ -261,3 +261,13 @@ def identify_languages(docs: DataFrame, models: LanguageModels, id_col: str = "d
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     kind = rows.schema["doc"].dataType.simpleString()
     return rows.mapInArrow(judge, f"doc {kind}, lang_pred string, score double, cross_entropy double, rejected boolean").withColumnRenamed("doc", id_col)
+
+
+def keep_known_languages(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``identify_languages`` does not reject, with all their columns."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches, text_col, 2 << 20):
+            best, _, _, excess, letters = models.judge(batch.column(text_col))
+            yield batch.filter(pa.array((letters > 0) & (excess <= models.allowed[best])))
+
+    return docs.mapInArrow(keep, docs.schema)
