@@ -283,23 +283,40 @@ def _set_components(sets: DataFrame, percent: int) -> DataFrame:
 
     rest = entries.join(labels.toDF("set_id", "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     split = rest.groupBy("gram").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 <> r1").select("gram")
-    more = connected_components(_list_links(rest.join(split, "gram"), sets, percent))
+    more = connected_components(_list_links(_merged_lists(rest.join(split, "gram").checkpoint()), sets, percent))
     more = more.toDF("root", "top")
     return (labels.join(more, "root", "left").select("node", F.coalesce("top", "root").alias("root"))
             .union(more.join(labels.select(F.col("node").alias("root")), "root", "left_anti")))
 
 
+def _merged_lists(entries: DataFrame) -> DataFrame:
+    """Lists that share members, directly or through others, as one list if it fits a task.
+
+    So the sets of a group of near copies meet once, not in each of their lists.
+    A merged list is named by one of its sets; a set's reach in it is its furthest.
+    """
+    region = connected_components(entries.select(F.col("set_id").alias("a"), F.col("lo").alias("b")))
+    members = entries.join(region.toDF("set_id", "region"), "set_id")
+    merged = members.groupBy("region", "set_id", "n", "root").agg(F.max("reach").alias("reach"))
+    fits = merged.groupBy("region").count().where(F.col("count") <= LIST_BLOCK).select("region")
+    columns = ["set_id", "n", "reach", "root"]
+    return merged.join(fits, "region").select(F.col("region").alias("gram"), *columns).union(
+        members.join(fits, "region", "left_anti").select("gram", *columns))
+
+
 def _list_links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between components that index lists still hold apart.
 
-    A list is cut by size class: classes are so wide that partners lie in the
-    same or the next one, so each task gets one class with the next.  Larger
-    pieces are cut again into blocks, one task for each two blocks.
+    A list that is too long for a task is cut by size class: classes are so wide
+    that partners lie in the same or the next one, so each task gets one class
+    with the next.  Longer pieces are cut again into blocks, one task for each
+    two blocks.
     """
     width = 1.000001 * 100 / percent  # a little wider, so that rounding cannot part partners by two classes
     entries = entries.withColumn("size_class", F.floor(F.log(width, "n")).cast("int"))
-    pieces = entries.select("gram", "set_id", "n", "reach", "root", F.explode(
-        F.array(F.col("size_class"), F.col("size_class") - 1)).alias("piece"))
+    long = entries.groupBy("gram").count().where(F.col("count") > LIST_BLOCK).select("gram", F.lit(True).alias("long"))
+    classes = F.when(F.col("long"), F.array(F.col("size_class"), F.col("size_class") - 1)).otherwise(F.array(F.lit(-1)))
+    pieces = entries.join(long, "gram", "left").select("gram", "set_id", "n", "reach", "root", F.explode(classes).alias("piece"))
     sizes = pieces.groupBy("gram", "piece").agg(F.count("*").alias("held"), F.min("root").alias("r0"), F.max("root").alias("r1")).where(
         "r0 <> r1").select("gram", "piece", F.ceil(F.col("held") / LIST_BLOCK).cast("int").alias("cuts"))
     own = F.pmod(F.xxhash64("set_id"), F.col("cuts")).cast("int")
