@@ -31,8 +31,8 @@ from shelfwise.llm.links import connected_components
 from shelfwise.llm.words import SPACED, hash_words, mix, text_chunks
 from shelfwise.session import ensure_checkpoint_dir, scratch_path
 
-# N-grams that one task counts at a time, about 20 bytes each.
-GRAMS_PER_PART = 2_000_000
+# N-grams that one task counts at a time, about 60 bytes each while they are sorted.
+GRAMS_PER_PART = 1_000_000
 # Members of an index list that one task compares at a time.
 LIST_BLOCK = 4096
 
@@ -209,7 +209,7 @@ def _shared_grams(texts: DataFrame, words: int, percent: int, parts: int) -> Dat
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, limit=16 << 20):
+        for batch in text_chunks(batches):
             grams, at = ngram_sets(batch.column("text"), words)
             ids, sizes = _set_ids(grams, at), np.diff(at)
             _, first = np.unique(ids, return_index=True)
