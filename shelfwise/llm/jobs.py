@@ -47,7 +47,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic, learnt from the labels outside the held-out quarter."""
     docs = _table(spark, tables_dir, "documents")
     labels = _table(spark, tables_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 

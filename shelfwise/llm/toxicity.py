@@ -162,24 +162,26 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel
 
 
-def fit_toxicity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                  sample: int = 24_000) -> ToxicityModel:
-    """Fit on about ``sample`` labelled documents, chosen by a hash of their id.
+    """Fit on about ``sample`` rows of ``labels`` (``id_col`` and ``label_col``), chosen by a hash of their id.
 
-    Rows with a null label are left out; null texts count as empty.  Each
-    text's features come from marker words learnt without its own fold, and
-    one fold calibrates trees fitted on the others.
+    Null labels are left out; null texts count as empty.  Each text's features
+    come from marker words learnt without its own fold, and one fold calibrates
+    trees fitted on the others.  The sampled labels are broadcast, so only the
+    texts they name are read further and none is shuffled.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    known = docs.where(F.col(label_col).isNotNull())
-    counts = {r[0]: r[1] for r in known.groupBy(F.col(label_col).cast("int")).count().collect()}
+    known = labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("is_toxic"))
+    counts = {r[0]: r[1] for r in known.groupBy("is_toxic").count().collect()}
     if len(counts) < 2:
         raise ValueError("both toxic and other labelled documents are needed")
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(12)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    rows = known.where(draw < min(1.0, sample / sum(counts.values()))).select(
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic"), _fold(id_col).alias("fold"))
+    chosen = F.broadcast(known.where(draw < min(1.0, sample / sum(counts.values()))))
+    rows = docs.select(id_col, text_col).join(chosen, id_col).select(
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col("is_toxic").alias("toxic"), _fold(id_col).alias("fold"))
     lexicon = learn_lexicon(rows)
-    table = _with_features(rows, lexicon, {"toxic": "int", "fold": "int"}).coalesce(2).checkpoint()
+    table = _with_features(rows, lexicon, {"toxic": "int", "fold": "int"}).repartition(2).checkpoint()
     table = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table)
     trees = GBTClassifier(labelCol="toxic", maxIter=30, maxDepth=4, stepSize=0.2, minInstancesPerNode=5, seed=3).fit(table.where("fold > 0"))
     checked = trees.transform(table.where("fold = 0")).select(vector_to_array("probability")[1].alias("raw"), F.col("toxic").cast("double"))
