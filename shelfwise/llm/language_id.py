@@ -204,7 +204,7 @@ def fit_language_models(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         ((F.pmod(F.xxhash64(F.col(id_col), F.lit(6)), F.lit(4)) == 0) & (F.lit(sample) > 8)).alias("held"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, limit=2 << 20):
+        for batch in text_chunks(batches, limit=1 << 20):
             which = batch.column("lang").to_numpy(zero_copy_only=False)
             for name in set(which):
                 codes, begins = letter_runs(batch.column("text").filter(pa.array(which == name)))
@@ -224,7 +224,7 @@ def fit_language_models(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                          counted["n"].to_numpy(), languages)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, limit=2 << 20):
+        for batch in text_chunks(batches, limit=1 << 20):
             codes, begins = letter_runs(batch.column("text"))
             sums, counts = models.totals(codes, begins)
             own = np.searchsorted(languages, batch.column("lang").to_numpy(zero_copy_only=False).astype(str))
@@ -250,7 +250,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, id_col: str = "d
     """
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*models.languages, UNKNOWN], object)
-        for batch in text_chunks(batches, limit=2 << 20):
+        for batch in text_chunks(batches, limit=1 << 20):
             best, entropy, confidence, excess, letters = models.judge(batch.column("text"))
             none = letters == 0
             rejected = none | (excess > models.allowed[best])
@@ -266,7 +266,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, id_col: str = "d
 def keep_known_languages(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``identify_languages`` does not reject, with all their columns."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, text_col, 2 << 20):
+        for batch in text_chunks(batches, text_col, 1 << 20):
             best, _, _, excess, letters = models.judge(batch.column(text_col))
             yield batch.filter(pa.array((letters > 0) & (excess <= models.allowed[best])))
 

@@ -25,7 +25,9 @@ from shelfwise.session import scratch_path
 
 _CASED = byte_classes(SPACE, lower=False)
 # Words that one worker process remembers the ids of, about 30 bytes each.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_000_000
+# Words that are encoded at a time; bounds the Python objects made for them.
+ENCODED_AT_ONCE = 20_000
 
 
 class WordEncoder:
@@ -42,24 +44,27 @@ class WordEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        self.whole = Tokenizer.from_file(path)
-        self.piece = Tokenizer.from_file(path)
-        self.piece.normalizer = normalizers.Sequence([])
-        self.piece.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.dtype = np.dtype("<u2" if self.whole.get_vocab_size() <= 1 << 16 else "<u4")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.general = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.simple = normalizers.Sequence([]), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.forget()
 
     def forget(self) -> None:
         self.hashes, self.starts = np.zeros(0, np.uint64), np.zeros(1, np.int64)
         self.order, self.ids = np.zeros(0, np.int64), np.zeros(0, self.dtype)
 
+    def _ids(self, texts: list[str], steps: tuple) -> list[list[int]]:
+        self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = steps
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)] if texts else []
+
     def _encode(self, words: list[str]) -> list[list[int]]:
         plain = [bool(self._PLAIN.fullmatch(w)) and "<|" not in w for w in words]
         pieces = [self._PIECES.findall(w.lower()) if p else () for w, p in zip(words, plain)]
         distinct = list({x for own in pieces for x in own})
-        known = {x: e.ids for x, e in zip(distinct, self.piece.encode_batch_fast(distinct, add_special_tokens=False))}
-        rest = iter(self.whole.encode_batch_fast([w for w, p in zip(words, plain) if not p], add_special_tokens=False))
-        return [[i for x in own for i in known[x]] if p else next(rest).ids for own, p in zip(pieces, plain)]
+        known = dict(zip(distinct, self._ids(distinct, self.simple)))
+        rest = iter(self._ids([w for w, p in zip(words, plain) if not p], self.general))
+        return [[i for x in own for i in known[x]] if p else next(rest) for own, p in zip(pieces, plain)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, concatenated, and where each text's begin (one entry more at the end)."""
@@ -70,10 +75,14 @@ class WordEncoder:
         place = np.searchsorted(self.hashes, distinct)
         new = np.append(self.hashes, np.uint64(0))[place] != distinct if len(self.hashes) else np.ones(len(distinct), bool)
         if new.any():
-            made = self._encode([words.segment(i).rstrip(SPACE).decode() for i in first[new]])
-            number = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(made))
-            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(x) for x in made]))
-            self.ids = np.append(self.ids, np.array([i for x in made for i in x], self.dtype))
+            unknown, ids, lengths = first[new], [self.ids], []
+            for k in range(0, len(unknown), ENCODED_AT_ONCE):
+                made = self._encode([words.segment(i).rstrip(SPACE).decode() for i in unknown[k:k + ENCODED_AT_ONCE]])
+                lengths += [len(x) for x in made]
+                ids.append(np.array([i for x in made for i in x], self.dtype))
+            number = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(lengths))
+            self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(lengths))
+            self.ids = np.concatenate(ids)
             self.hashes, self.order = np.insert(self.hashes, place[new], distinct[new]), np.insert(self.order, place[new], number)
             place = np.searchsorted(self.hashes, distinct)
         word = self.order[place]  # of each distinct word, its number among the remembered ones
