@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # Blocks per source in which the partial pass is counted.
 BLOCKS = 4096
+# A plan of at most this many sources, some 50 bytes each, is sent to every executor.
+BROADCAST_SOURCES = 100_000
 
 
 def tempered(shares: list[float], power: float) -> list[float]:
@@ -106,6 +108,8 @@ def mix_sources(docs: DataFrame, max_passes: float = 1.5, target_entropy: float
 
     table = spark.createDataFrame([(source, full, last.get(source), reads, weight) for source, (full, _, reads, weight) in plan.items()],
                                   f"key {key}, full int, last long, reads double, weight double").select(F.struct("*").alias("mix_plan"))
+    if len(plan) <= BROADCAST_SOURCES:  # else Spark joins by shuffling
+        table = F.broadcast(table)
     got = lambda name: F.col(f"mix_plan.{name}")
     readings = F.sequence(F.lit(1), got("full") + F.when(order <= got("last"), 1).otherwise(0))
     full_pass = F.xxhash64(F.col(id_col), F.lit(seed), F.col("reading"))

@@ -128,7 +128,9 @@ def hidden_secrets(text: str, data: bytes | None = None) -> list[Span]:
             if (part.text, str(part.places)) not in seen and part.text != layer.text:  # a part that decodes to itself ends here
                 seen.add((part.text, str(part.places)))
                 work.append(part)
-    return sorted(found, key=_place)
+    # One secret may be reached through an encoded part and through a longer one around it.
+    shortest = {(s.start, s.kind): s for s in sorted(found, key=lambda s: -s.end)}
+    return sorted(shortest.values(), key=_place)
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
