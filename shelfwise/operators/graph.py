@@ -8,8 +8,7 @@ vertex id.
 
 Each round's labels are checkpointed to the configured checkpoint folder, so
 a round reads the previous round's result instead of recomputing the whole
-chain and the plans do not grow with the rounds; without a checkpoint folder
-they are persisted instead.
+chain and the plans do not grow with the rounds.
 """
 
 from __future__ import annotations
@@ -17,20 +16,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import ensure_checkpoint_dir
+
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cuts the lineage of a small intermediate table (checkpoint, or persist without a folder)."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    """Writes a small intermediate table to the shared checkpoint folder and cuts its lineage.
+
+    What is read later is what was written, also after an executor is lost.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every vertex; ``edges`` holds undirected ``(src, dst)`` pairs."""
     links = materialize(edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
     labels = materialize(vertices.select("id", F.col("id").alias("component")))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         offers = (
             links.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("_offer"))
@@ -41,6 +45,4 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         updated = materialize(updated)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.select("id", "component")
-        if changed == 0:
-            break
     return labels

@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from shelfwise.operators.cleaning import KEPT, classify_files, clean_catalogue, ingest_audit, rejected_files
 from shelfwise.operators.enrichment import enrich_catalogue
@@ -61,6 +63,32 @@ class StageLayout:
         return f"{self.root}/reports/{name}"
 
 
+def _files_id(files: DataFrame) -> str:
+    """An id of a set of files that changes when a file is added, removed or written anew.
+
+    ``files`` is a ``binaryFile`` scan; only the listing is read, not the contents.
+    """
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count("*"), F.sum(one)).first()
+    return f"{count}:{total}"
+
+
+def _stage_id(spark: SparkSession, path: str) -> str:
+    return _files_id(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path))
+
+
+def _delivery_id(spark: SparkSession, drops_root: str, drops: str) -> str:
+    try:
+        return _files_id(spark.read.format("binaryFile").load(f"{drops_root.rstrip('/')}/{drops}/*.csv"))
+    except AnalysisException:  # no file at all
+        return ""
+
+
+def _record_source(spark: SparkSession, path: str, source: str) -> None:
+    """Notes beside a complete stage which input it was built from."""
+    write_stage(spark.createDataFrame([(source,)], "source string"), f"{path}_source")
+
+
 def ingest_market_files(spark: SparkSession, drops_root: str, cleaned_path: str, drops: str = "*") -> DataFrame:
     """Reads the drop folders, cleans the rows and writes the cleaned stage.
 
@@ -69,6 +97,7 @@ def ingest_market_files(spark: SparkSession, drops_root: str, cleaned_path: str,
     why).  With no usable file it raises ``NoUsableFilesError`` and writes
     nothing.  Returns the cleaned stage as read back.
     """
+    delivered = _delivery_id(spark, drops_root, drops)
     files, lines = read_market_files(spark, drops_root, drops)
     classified = classify_files(files).persist()
     try:
@@ -77,6 +106,7 @@ def ingest_market_files(spark: SparkSession, drops_root: str, cleaned_path: str,
         write_stage(clean_catalogue(lines, classified), cleaned_path)
         write_stage(ingest_audit(lines, classified), f"{cleaned_path}_audit")
         write_stage(rejected_files(classified), f"{cleaned_path}_rejected")
+        _record_source(spark, cleaned_path, delivered)
     finally:
         classified.unpersist()
     return read_stage(spark, cleaned_path)
@@ -84,9 +114,12 @@ def ingest_market_files(spark: SparkSession, drops_root: str, cleaned_path: str,
 
 def enrich_stage(spark: SparkSession, cleaned_path: str, rates: DataFrame, processed_path: str,
                  prefix: str = MARKET_PREFIX) -> DataFrame:
-    """Writes the processed stage from the cleaned one, partitioned by market."""
+    """Writes the processed stage from the cleaned one, partitioned by market.
+
+    Tasks take ranges of (market, model), so a large market is written by many.
+    """
     processed = enrich_catalogue(read_stage(spark, cleaned_path), rates, prefix)
-    write_stage(processed, processed_path, partition_by=["country_code"], cluster_by=["country_code"])
+    write_stage(processed, processed_path, partition_by=["country_code"], cluster_by=["country_code", "model_number"])
     return read_processed(spark, processed_path)
 
 
@@ -105,9 +138,9 @@ def write_serving_table(spark: SparkSession, processed: DataFrame, serving_path:
     ``model_buckets`` tasks and each market folder holds one file per bucket,
     sorted by model; choose ``model_buckets`` so that the largest market
     divided by it fits one task.  The table is registered in the session catalog under
-    ``table`` with its data at ``serving_path`` (an external table), and
-    bucketed scans are switched on so that an equality filter on the model
-    reads only the bucket that can hold it.
+    ``table`` with its data at ``serving_path`` (an external table).  An
+    equality filter on the model reads only the bucket that can hold it; other
+    scans are split by file size as usual.
     """
     if spark.catalog.tableExists(table) and any(
             t.name == table and t.isTemporary for t in spark.catalog.listTables()):
@@ -120,7 +153,6 @@ def write_serving_table(spark: SparkSession, processed: DataFrame, serving_path:
      .write.mode("overwrite").partitionBy("country_code")
      .bucketBy(model_buckets, "model_number").sortBy("model_number")
      .option("path", serving_path).saveAsTable(table))
-    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
 
 
 def publish_catalogue(spark: SparkSession, processed: DataFrame, serving_path: str,
@@ -186,29 +218,49 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def _registered_at(spark: SparkSession, table: str, path: str) -> bool:
+    """Whether the session catalog has ``table`` with its data at ``path``."""
+    if not spark.catalog.tableExists(table):
+        return False
+    known = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()
+    return known is not None and urlparse(known.data_type).path.rstrip("/") == urlparse(path).path.rstrip("/")
+
+
 def run_all_stages(spark: SparkSession, drops_root: str, rates: DataFrame, work_root: str,
-                   resume: bool = False, drops: str = "*") -> DataFrame:
+                   resume: bool = False, drops: str = "*", model_buckets: int = 16) -> DataFrame:
     """Runs cleaning, enrichment, publishing and every report, each writing its output.
 
-    With ``resume`` a stage whose output is completely written is not redone;
-    anything else is (re)built.  Returns the market price levels read back from
-    their written report, ordered as the report orders them.
+    Each stage records which input it was built from, once it is complete.
+    With ``resume`` a stage is kept only if it is complete and its input is
+    still the recorded one; anything else is rebuilt, and with it all stages
+    after it.  The rate table counts as input of the processed stage.  Returns
+    the market price levels read back from their written report, ordered as
+    the report orders them.
     """
     layout = StageLayout(work_root.rstrip("/"))
 
-    def done(path: str) -> bool:
-        return resume and stage_complete(spark, path)
-
-    if not (done(layout.cleaned) and done(layout.audit) and done(layout.rejected)):
-        ingest_market_files(spark, drops_root, layout.cleaned, drops)
-    if not done(layout.processed):
-        enrich_stage(spark, layout.cleaned, rates, layout.processed)
-    if not done(layout.serving):
-        write_serving_table(spark, read_processed(spark, layout.processed), layout.serving)
+    def stage(path: str, source: str, build: Callable[[], object], usable: bool = True) -> str:
+        """Builds the stage unless it stands for ``source`` already; returns its id."""
+        record = f"{path}_source"
+        if not (resume and usable and stage_complete(spark, path) and stage_complete(spark, record)
+                and [r[0] for r in read_stage(spark, record).collect()] == [source]):
+            build()
+            _record_source(spark, path, source)
+        return _stage_id(spark, path)
+
+    delivered = _delivery_id(spark, drops_root, drops)
+    given = rates.agg(F.sum(F.xxhash64(*rates.columns).cast("decimal(38,0)"))).first()[0]
+    cleaned = stage(layout.cleaned, delivered, lambda: ingest_market_files(spark, drops_root, layout.cleaned, drops),
+                    stage_complete(spark, layout.audit) and stage_complete(spark, layout.rejected))
+    processed = stage(layout.processed, f"{cleaned} {given}",
+                      lambda: enrich_stage(spark, layout.cleaned, rates, layout.processed))
+    serving = stage(layout.serving, f"{processed} {model_buckets}",
+                    lambda: write_serving_table(spark, read_processed(spark, layout.processed), layout.serving,
+                                                model_buckets=model_buckets),
+                    _registered_at(spark, SERVING_TABLE, layout.serving))
     served = read_processed(spark, layout.serving)
     for name, report in REPORTS.items():
-        if not done(layout.report(name)):
-            write_stage(report(served), layout.report(name))
+        stage(layout.report(name), serving, lambda: write_stage(report(served), layout.report(name)))
     levels = read_stage(spark, layout.report("market_price_level"))
     return levels.orderBy(F.desc("avg_price_usd"), "country_code")
 

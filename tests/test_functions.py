@@ -119,3 +119,9 @@ def test_to_units(spark):
 @pytest.mark.parametrize("text,expected", [("$1,299.50", 1299.5), ("2.929.000", None)])
 def test_parse_price_single(spark, text, expected):
     assert spark.createDataFrame([(text,)], "t string").select(parse_price(F.col("t"))).first()[0] == expected
+
+
+def test_units_of_a_very_large_price(spark):
+    """A price text that holds two barcodes gives 26 digits."""
+    row = spark.sql("SELECT 12345678901234567890123456D AS x").select(to_units(F.col("x"), 2).alias("u")).first()
+    assert float(row.u) == pytest.approx(1234567890123456789012345600, rel=1e-12)

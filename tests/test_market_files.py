@@ -102,6 +102,26 @@ def test_ingest_writes_stage_and_side_tables(spark, drops_root, workdir):
     assert spark.read.parquet(out + "_audit").count() == 12
 
 
+def test_unusual_headers_and_far_surplus_fields(spark, tmp_path):
+    """Invented files: a blank first line, a header of over a megabyte, and a sixth field too many."""
+    drop = tmp_path / "drops" / "d1"
+    drop.mkdir(parents=True)
+    line = "Runner,A1,$100.00,,9"
+    files = {
+        "Shop_US.csv": f"\n{H}\n{line}\n",
+        "Shop_GB.csv": f"{'x' * (1 << 20)},{H}\n0,{line}\n",
+        "Shop_FR.csv": f"{H}\n{line}\n{line},,,,,,surplus\n",
+        "Shop_DE.csv": f"{H}\n{line},,,,,,\nWalker,A2\n",
+    }
+    for name, text in files.items():
+        (drop / name).write_text(text, encoding="utf-8")
+    found, lines = read_market_files(spark, str(tmp_path), "drops/*")
+    status = {r.file_name: r.has_extra_field for r in found.collect()}
+    assert status == {"Shop_US.csv": False, "Shop_GB.csv": False, "Shop_FR.csv": True, "Shop_DE.csv": False}
+    kept = {r.file_path.rsplit("/", 1)[1]: r.model_number for r in lines.where("price_local is not null").collect()}
+    assert kept == dict.fromkeys(files, "A1")
+
+
 def test_no_usable_file_is_a_clear_error(spark, tmp_path, workdir):
     (tmp_path / "drops" / "d1").mkdir(parents=True)
     with pytest.raises(NoUsableFilesError):

@@ -81,6 +81,31 @@ def test_resume_rebuilds_only_unfinished_stages(spark, delivered, rates, tmp_pat
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect()))
 
 
+def _outputs(spark, work):
+    layout = pipeline.StageLayout(work)
+    served = [tuple(r) for r in spark.table(pipeline.SERVING_TABLE).select("country_code", "model_number").collect()]
+    paths = [layout.cleaned, layout.processed, *map(layout.report, pipeline.REPORTS)]
+    return [sorted(map(str, spark.read.parquet(p).select(*sorted(spark.read.parquet(p).columns)).collect())) for p in paths] + [sorted(served)]
+
+
+@pytest.mark.parametrize("stopped_after", ["nothing", "cleaning", "enrichment"])
+def test_resume_in_a_used_folder_equals_a_fresh_run(spark, rates, tmp_path, stopped_after):
+    root, work = str(tmp_path / "in"), str(tmp_path / "work")
+    _write(root, "d1", DROP_1)
+    pipeline.run_all_stages(spark, root, rates, work, drops="drops/*")
+    _write(root, "d2", DROP_2)
+    layout = pipeline.StageLayout(work)
+    if stopped_after != "nothing":
+        pipeline.ingest_market_files(spark, root, layout.cleaned, "drops/*")
+    if stopped_after == "enrichment":
+        pipeline.enrich_stage(spark, layout.cleaned, rates, layout.processed)
+    spark.sql(f"DROP TABLE {pipeline.SERVING_TABLE}")  # as in a new session without a lasting catalog
+    pipeline.resume_after_stop(spark, root, rates, work, drops="drops/*")
+    got = _outputs(spark, work)
+    pipeline.run_all_stages(spark, root, rates, str(tmp_path / "fresh"), drops="drops/*")
+    assert got == _outputs(spark, str(tmp_path / "fresh"))
+
+
 def test_missing_stage_input_is_a_clear_error(spark, rates, tmp_path):
     with pytest.raises(MissingStageError):
         pipeline.enrich_stage(spark, str(tmp_path / "nothing"), rates, str(tmp_path / "processed"))
@@ -124,8 +149,13 @@ def test_publish_prunes_partitions_and_pushes_model_filter(spark, delivered, rat
     assert "PartitionFilters: [isnotnull(country_code" in plan and "EqualTo(model_number,A)" in plan
     lookup = pipeline.model_lookup(spark, "served_test", "A")
     assert lookup.count() == processed.where(F.col("model_number") == "A").count()
-    lookup_plan = lookup._jdf.queryExecution().executedPlan().toString()
-    assert "SelectedBucketsCount: 1 out of 16" in lookup_plan
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))  # one split for each file read
+    try:
+        read, every = (df.select("model_number").rdd.getNumPartitions() for df in (
+            spark.table("served_test").where("model_number = 'A'"), spark.table("served_test")))
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert read <= 4 < every  # one bucket file for each market at most
     assert pipeline.model_lookup(spark, "served_test").count() == lookup.count()
 
 
