@@ -60,6 +60,13 @@ def test_hidden_secrets():
     assert hidden_secrets("100% plain \\ text " + "word" * 20) == []
 
 
+def test_long_runs_without_spaces():
+    run = "ü" * 300_000
+    assert hidden_secrets(f"100% {run}") == []
+    (found,) = hidden_secrets(f"{run} password%3Dinvented-for-this-test")
+    assert (found.start, found.kind) == (300_001, "assign")
+
+
 def test_plain_secrets(spark):
     text = f"é {SECRET} token: short AKIAABCDEFGHIJKL {'ab12' * 8} {'a' * 31}"
     assert plain_secrets(text) == [Span(2, 2 + len(SECRET), "assign"), Span(47, 63, "access"), Span(64, 96, "hex")]
