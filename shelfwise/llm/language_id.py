@@ -129,6 +129,9 @@ class LanguageModels:
         letters = np.append(0, np.cumsum(codes != 0))
         ends = np.append(begins[1:], len(codes))
         letters = letters[ends] - letters[begins]
+        if not self.languages:
+            none = np.zeros(len(texts))
+            return none.astype(int), none + np.nan, none, none, letters
         entropy = -sums / np.maximum(counts, 1)
         best = entropy.argmin(axis=0)
         lowest = entropy.min(axis=0)
@@ -190,12 +193,14 @@ def fit_language_models(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sample are counted; the rest calibrates rejection: ``margin`` times the
     largest excess that a calibration text shows is allowed, or ``margin``
     times ``LEAST_EXCESS``, so that short or mixed texts stay when the sample
-    happens to hold none.
+    happens to hold none.  Without a labelled text no language is known: texts
+    with letters then get ``und`` and are not rejected.
     """
+    nothing_learnt = LanguageModels([], [], [], [], [], 0.0, allowed=np.array([np.inf]))
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sizes = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
     if not sizes:
-        raise ValueError("no labelled documents to learn from")
+        return nothing_learnt
     languages = sorted(sizes)
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(5)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     share = F.coalesce(*[F.when(F.col(lang_col) == name, F.lit(min(1.0, sample / sizes[name]))) for name in languages])
@@ -220,6 +225,8 @@ def fit_language_models(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     letters = [f"c{k}" for k in range(ORDER)]
     counted = (chosen.where("not held").select("text", "lang").mapInArrow(count, f"lang string, {', '.join(f'{c} int' for c in letters)}, n long")
                .groupBy("lang", *letters).agg(F.sum("n").alias("n")).toPandas())
+    if counted.empty:
+        return nothing_learnt
     models = _kneser_ney(counted[letters].to_numpy(np.uint32), np.searchsorted(languages, counted["lang"].to_numpy(str)),
                          counted["n"].to_numpy(), languages)
 

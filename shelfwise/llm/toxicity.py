@@ -157,9 +157,10 @@ def learn_lexicon(rows: DataFrame, least: int = 3, most: int = 5000) -> Lexicon:
 
 @dataclass
 class ToxicityModel:
-    lexicon: Lexicon
-    trees: GBTClassificationModel
-    calibration: IsotonicRegressionModel
+    usual: float  # share of toxic labels; every text's score if there is too little to learn from
+    lexicon: Lexicon | None = None
+    trees: GBTClassificationModel | None = None
+    calibration: IsotonicRegressionModel | None = None
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
@@ -169,23 +170,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     Null labels are left out; null texts count as empty.  Each text's features
     come from marker words learnt without its own fold, and one fold calibrates
     trees fitted on the others.  The sampled labels are broadcast, so only the
-    texts they name are read further and none is shuffled.
+    texts they name are read further and none is shuffled.  Where the sample
+    lacks toxic or other texts, or texts to calibrate on, the model gives every
+    text the share of toxic labels, 0 without labels.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     known = labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("is_toxic"))
     counts = {r[0]: r[1] for r in known.groupBy("is_toxic").count().collect()}
+    usual = counts.get(1, 0) / max(sum(counts.values()), 1)
     if len(counts) < 2:
-        raise ValueError("both toxic and other labelled documents are needed")
+        return ToxicityModel(usual)
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(12)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     chosen = F.broadcast(known.where(draw < min(1.0, sample / sum(counts.values()))))
     rows = docs.select(id_col, text_col).join(chosen, id_col).select(
         F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col("is_toxic").alias("toxic"), _fold(id_col).alias("fold"))
     lexicon = learn_lexicon(rows)
     table = _with_features(rows, lexicon, {"toxic": "int", "fold": "int"}).repartition(2).checkpoint()
+    held = {(r.fits, r.toxic) for r in table.select((F.col("fold") > 0).alias("fits"), "toxic").distinct().collect()}
+    if not held >= {(True, 0), (True, 1)} or all(fits for fits, _ in held):
+        return ToxicityModel(usual)
     table = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table)
     trees = GBTClassifier(labelCol="toxic", maxIter=30, maxDepth=4, stepSize=0.2, minInstancesPerNode=5, seed=3).fit(table.where("fold > 0"))
     checked = trees.transform(table.where("fold = 0")).select(vector_to_array("probability")[1].alias("raw"), F.col("toxic").cast("double"))
-    return ToxicityModel(lexicon, trees, IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(checked))
+    return ToxicityModel(usual, lexicon, trees, IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(checked))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",
@@ -195,6 +202,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     Null and empty texts are scored like any text without words.  Other columns
     are ignored.
     """
+    if model.trees is None:
+        return docs.select(id_col, F.lit(model.usual).alias("score"), F.lit(int(model.usual >= threshold)).alias("predicted"))
     rows = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.lit(FOLDS).alias("fold"))
     table = _with_features(rows, model.lexicon, {"doc": rows.schema["doc"].dataType.simpleString()})
     table = model.trees.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(table))
