@@ -21,13 +21,21 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each text; a row that repeats its doc_id goes too."""
-    dropped = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the smallest doc_id of each text, and one row where rows repeat both.
+
+    Different texts all stay, also where they share a doc_id or have none.
+    """
+    row_key = lambda sha256: F.concat_ws(":", F.col("doc_id").cast("string"), sha256).alias("row_key")
+    dropped = exact_dedup.exact_duplicates(docs).where("not kept").select(row_key(F.col("text_sha256"))).distinct()
+    rows = docs.select(F.struct("*").alias("row"), row_key(exact_dedup.text_sha256(F.col("text"))))
+    return rows.join(dropped, "row_key", "left_anti").dropDuplicates(["row_key"]).select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies.
+
+    Rows that share a doc_id stay or go together; rows without one stay.
+    """
     dropped = ngram_jaccard.ngram_components(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 

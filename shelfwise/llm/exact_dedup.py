@@ -21,6 +21,11 @@ def md5_key(text: Column) -> Column:
     return F.unhex(F.md5(text.cast("binary")))
 
 
+def text_sha256(text: Column) -> Column:
+    """SHA-256 of the normalised text in UTF-8, as lowercase hex."""
+    return F.sha2(normalised_text(text).cast("binary"), 256)
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      content_hash: Callable[[Column], Column] = md5_key) -> DataFrame:
     """Say for every document which document of its text stays.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shelfwise.llm import jobs
+from shelfwise.llm import jobs, toxicity
 from shelfwise.llm.jobs import default_tokenizer
 from shelfwise.llm.language_id import fit_language_models, identify_languages
 from shelfwise.llm.mixing import entropy, find_power, mix_sources, passes, tempered
@@ -75,6 +75,22 @@ def test_languages_of_odd_texts(spark):
     assert [got[i].rejected for i in range(1, 4)] == [True] * 3 and all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_languages_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12", None), (3, None, "en")], "doc_id int, text string, lang string")
+    for rows in docs, docs.limit(0):
+        got = identify_languages(rows, fit_language_models(rows)).collect()
+        assert [(r.lang_pred, r.score, r.rejected) for r in got] == [("und", 0, False), ("und", 0, True), ("und", 0, True)][:len(got)]
+        assert len(got) == rows.count()
+
+
+def test_toxicity_without_enough_labels(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id int, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, None)], "doc_id int, toxic int")
+    for given, score in (labels, 0.5), (labels.where("toxic = 0"), 0.0), (labels.limit(0), 0.0):
+        got = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, given)).collect()
+        assert [tuple(r) for r in got] == [(1, score, int(score >= 0.3)), (2, score, int(score >= 0.3))]
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
@@ -103,6 +119,15 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_neighbours(rows.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_exact_stage_keeps_different_texts(spark):
+    rows = [(1, "a b", "x"), (2, "a  b", "y"), (2, "other", "y"), (None, "alone", None), (None, "also alone", None),
+            (None, "a b", None), (3, "twice", "x"), (3, "twice", "x"), (4, None, "x"), (5, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, row_key string")  # a column named like one of the stage's own
+    kept = corpus_pipeline.distinct_texts(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[i] for i in (0, 2, 3, 4, 6, 8)], key=str)
+
+
 def test_pipeline_drops_copies_only(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     packed = corpus_pipeline.run(spark, tables)
