@@ -192,6 +192,10 @@ def sale_start_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.sale_start_events(kept_lines_from_tables(spark, tables_dir))
 
 
+def promotion_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.promotion_calendar(kept_lines_from_tables(spark, tables_dir))
+
+
 def assortment_changes_between_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.assortment_changes(kept_files_with_market(spark, tables_dir),
                                       kept_lines_from_tables(spark, tables_dir))
