@@ -122,6 +122,18 @@ def test_unusual_headers_and_far_surplus_fields(spark, tmp_path):
     assert kept == dict.fromkeys(files, "A1")
 
 
+def test_values_keep_their_characters(spark, tmp_path):
+    """Invented values that look like numbers, dates or flags, in a file whose name holds a space."""
+    drop = tmp_path / "drops" / "d1"
+    drop.mkdir(parents=True)
+    values = ["0012", "1e5", "1.50", "2024-01-01", "TRUE"]
+    (drop / "Shop US.csv").write_text("\ufeff" + f"{H}\n{','.join(values)}\n" + '" a ",,"",x,y\n', encoding="utf-8")
+    files, lines = read_market_files(spark, str(tmp_path), "drops/*")
+    assert files.first()["header"] == H.split(",")
+    got = {tuple(r) for r in lines.select(*H.split(",")).collect()}
+    assert got == {tuple(values), (" a ", None, None, "x", "y")}
+
+
 def test_no_usable_file_is_a_clear_error(spark, tmp_path, workdir):
     (tmp_path / "drops" / "d1").mkdir(parents=True)
     with pytest.raises(NoUsableFilesError):
