@@ -2,7 +2,8 @@
 
 Each function takes ``(spark, tables_dir)``, where ``tables_dir`` holds the
 ``feed_files``, ``listings`` and ``fx_rates`` Parquet tables, and returns the
-report as a lazy DataFrame with the report's default parameters.  The
+report as a DataFrame with the report's default parameters.  Some write
+intermediate tables to the shared work folder while they are built.  The
 functions in ``shelfwise.plans`` take the processed catalogue instead and
 accept parameters.
 """
@@ -22,8 +23,10 @@ from shelfwise.catalogue import (
     raw_kept_file_lines,
 )
 from shelfwise.operators import cleaning
-from shelfwise.plans import analytics, assortment, history, pricing, promotions, quality
+from shelfwise.plans import analytics, assortment, dated, history, pricing, promotions, quality
+from shelfwise.plans.pipeline import read_processed, write_processed
 from shelfwise.schema import PROCESSED_COLUMNS
+from shelfwise.session import scratch_path
 from shelfwise.sources.feed_tables import is_direct_csv, read_feed_tables
 
 
@@ -38,8 +41,10 @@ def _rows_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The processed catalogue's core columns."""
-    return _rows_view(spark, tables_dir).select(*PROCESSED_COLUMNS)
+    """The processed catalogue's core columns, from its stage written by market."""
+    path = scratch_path(spark, "processed")
+    write_processed(_rows_view(spark, tables_dir).select(*PROCESSED_COLUMNS), path)
+    return read_processed(spark, path)
 
 
 def market_price_level(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +182,7 @@ def processed_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 # History across deliveries, from kept lines of the landed tables.
 
 def catalogue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.upsert_view(history.current_catalogue(kept_lines_from_tables(spark, tables_dir)))
+    return history.upsert_view(history.upsert_drops(kept_lines_from_tables(spark, tables_dir)))
 
 
 def price_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,6 +264,31 @@ def sampled_listing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.sampled_lines(kept_lines_from_tables(spark, tables_dir), 0.01, 7)
 
 
+def locale_price_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.locale_price_repair(kept_lines_from_tables(spark, tables_dir))
+
+
+def model_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return assortment.model_code_variants(kept_lines_from_tables(spark, tables_dir))
+
+
+# With dated exchange rates and unit sales.
+
+def dated_dollar_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rates = spark.read.parquet(f"{tables_dir}/fx_rates_daily.parquet")
+    return dated.dated_dollar_prices(kept_lines_from_tables(spark, tables_dir), rates)
+
+
+def market_currency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rates = spark.read.parquet(f"{tables_dir}/fx_rates_daily.parquet")
+    return dated.market_currency_check(kept_lines_from_tables(spark, tables_dir), rates)
+
+
+def markdown_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sales = spark.read.parquet(f"{tables_dir}/unit_sales.parquet")
+    return dated.markdown_uplift(kept_lines_from_tables(spark, tables_dir), sales)
+
+
 # Model-based analyses.
 
 def cross_market_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -185,3 +185,26 @@ def processed_preview(df: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows of six key columns in ascending order, nulls first, false before true."""
     cols = ["country_code", "model_number", "is_on_sale", "discount_percent", "price_usd", "current_price_usd"]
     return df.select(*cols).orderBy(*[F.asc_nulls_first(c) for c in cols]).limit(n)
+
+
+def model_code_variants(lines: DataFrame) -> DataFrame:
+    """Model numbers that differ only in the case of ASCII letters or in outer white space.
+
+    ``false_exclusives`` counts the spellings that one market alone uses while
+    the code itself is sold in several, which reports would call exclusive.
+    """
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    trimmed = F.regexp_replace("model_number", r"\A[\s\p{Z}]+|[\s\p{Z}]+\z", "")
+    by_text = (
+        lines.groupBy(F.translate(trimmed, letters, letters.upper()).alias("model_code"), "model_number")
+        .agg(F.collect_set("country_code").alias("_markets"))
+    )
+    markets = F.size(F.array_distinct(F.flatten(F.collect_list("_markets")))).cast("long")
+    return (
+        by_text.groupBy("model_code")
+        .agg(F.array_sort(F.collect_list("model_number")).alias("spellings"), markets.alias("markets"),
+             F.count_if(F.size("_markets") == 1).alias("_single"))
+        .where(F.size("spellings") > 1)
+        .select("model_code", "spellings", "markets",
+                F.when(F.col("markets") > 1, F.col("_single")).otherwise(F.lit(0)).alias("false_exclusives"))
+    )

@@ -27,7 +27,7 @@ from shelfwise.operators.enrichment import enrich_catalogue
 from shelfwise.plans import assortment, pricing, promotions
 from shelfwise.schema import CLEANED_COLUMNS, MARKET_PREFIX, PROCESSED_COLUMNS
 from shelfwise.sources.jdbc import DEFAULT_BATCH_SIZE, create_index, quote, read_jdbc, write_jdbc
-from shelfwise.sources.market_files import NoUsableFilesError, read_market_files
+from shelfwise.sources.market_files import NoUsableFilesError, read_listed_files, read_market_files
 from shelfwise.sources.stages import read_stage, stage_complete, write_stage
 
 SERVING_TABLE = "global_catalogue"
@@ -114,15 +114,16 @@ def ingest_market_files(spark: SparkSession, drops_root: str, cleaned_path: str,
 
 def enrich_stage(spark: SparkSession, cleaned_path: str, rates: DataFrame, processed_path: str,
                  prefix: str = MARKET_PREFIX) -> DataFrame:
-    """Writes the processed stage from the cleaned one, partitioned by market.
-
-    Tasks take ranges of (market, model), so a large market is written by many.
-    """
-    processed = enrich_catalogue(read_stage(spark, cleaned_path), rates, prefix)
-    write_stage(processed, processed_path, partition_by=["country_code"], cluster_by=["country_code", "model_number"])
+    """Writes the processed stage from the cleaned one, partitioned by market."""
+    write_processed(enrich_catalogue(read_stage(spark, cleaned_path), rates, prefix), processed_path)
     return read_processed(spark, processed_path)
 
 
+def write_processed(processed: DataFrame, path: str) -> None:
+    """Writes processed rows by market; tasks take ranges of (market, model), so many write a large market."""
+    write_stage(processed, path, partition_by=["country_code"], cluster_by=["country_code", "model_number"])
+
+
 def read_processed(spark: SparkSession, path: str) -> DataFrame:
     """A processed or serving stage with the core columns first, as enrichment produced them."""
     df = read_stage(spark, path, text_partitions=("country_code",))
@@ -272,41 +273,37 @@ def resume_after_stop(spark: SparkSession, drops_root: str, rates: DataFrame, wo
     return read_processed(spark, StageLayout(work_root.rstrip("/")).processed).select(*PROCESSED_COLUMNS)
 
 
-def _drop_folders(spark: SparkSession, drops_root: str) -> list[str]:
-    """Names of the drop folders that hold at least one CSV file (Spark's listing)."""
-    from shelfwise.sources.market_files import list_csv_files
-
-    listed = list_csv_files(spark, drops_root, "*")
-    return sorted(r[0] for r in listed.select("drop_folder").distinct().collect())
-
-
 def incremental_drop_ingest(spark: SparkSession, drops_root: str, cleaned_path: str) -> DataFrame:
-    """Adds the cleaned rows of drops not ingested before to the cleaned stage.
-
-    The drop folders already ingested are recorded in ``<stage>_drops``.  New
-    rows equal in every column to a stored row are not added (a null-safe
-    anti-join), so a run stopped after appending but before recording its
-    drops can be repeated without repeating rows.  A run with no new drop
-    changes nothing.  Returns the stored stage.
+    """Adds the cleaned rows of files not ingested before to the cleaned stage.
+
+    The files already ingested are recorded in ``<stage>_files``, so one that
+    arrives late in a known drop folder is read too, and one written anew is
+    read again.  New rows equal in every column to a stored row are not added (a
+    null-safe anti-join), so a run stopped after appending but before recording
+    its files can be repeated without repeating rows.  A run with no new file
+    changes nothing.  Only the new files' names reach the Spark driver.  Returns
+    the stored stage.
     """
-    record_path = f"{cleaned_path}_drops"
+    record_path = f"{cleaned_path}_files"
     have_stage = stage_complete(spark, cleaned_path)
-    seen: set[str] = set()
+    try:
+        new = (spark.read.format("binaryFile").load(f"{drops_root.rstrip('/')}/*/*.csv")
+               .select("path", "length", "modificationTime"))
+    except AnalysisException:  # no file at all
+        return read_stage(spark, cleaned_path)
     if have_stage and stage_complete(spark, record_path):
-        seen = {r[0] for r in read_stage(spark, record_path).collect()}
-    new = [d for d in _drop_folders(spark, drops_root) if d not in seen]
-    if not new:
+        new = new.join(read_stage(spark, record_path), new.columns, "left_anti")
+    arrived = new.collect()
+    if not arrived:
         return read_stage(spark, cleaned_path)
-    pattern = "{" + ",".join(new) + "}"
-    files, lines = read_market_files(spark, drops_root, pattern)
-    classified = classify_files(files)
-    fresh = clean_catalogue(lines, classified)
+    files, lines = read_listed_files(spark, [r["path"] for r in arrived], drops_root)
+    fresh = clean_catalogue(lines, classify_files(files))
     if have_stage:
         stored = read_stage(spark, cleaned_path)
         cond = [fresh[c].eqNullSafe(stored[c]) for c in CLEANED_COLUMNS]
         fresh.join(stored, cond, "left_anti").write.mode("append").parquet(cleaned_path)
     else:
         write_stage(fresh, cleaned_path)
-    recorded = spark.createDataFrame([(d,) for d in sorted(seen | set(new))], "drop_folder string")
-    write_stage(recorded, record_path)
+    recorded = spark.createDataFrame(arrived, new.schema)
+    recorded.write.mode("append" if have_stage else "overwrite").parquet(record_path)
     return read_stage(spark, cleaned_path)

@@ -130,12 +130,16 @@ def test_incremental_ingest_repeated_after_a_stop(spark, tmp_path):
     stage = str(tmp_path / "stage" / "cleaned")
     _write(root, "d1", DROP_1)
     pipeline.incremental_drop_ingest(spark, os.path.join(root, "drops"), stage)
+    recorded = spark.read.parquet(stage + "_files")
+    before = spark.createDataFrame(recorded.collect(), recorded.schema)
     _write(root, "d2", DROP_2)
     pipeline.incremental_drop_ingest(spark, os.path.join(root, "drops"), stage)
-    # The run stopped after appending d2 but before recording it: the record only lists d1.
-    spark.createDataFrame([("d1",)], "drop_folder string").write.mode("overwrite").parquet(stage + "_drops")
+    # The run stopped after appending d2 but before recording it: the record only lists the files of d1.
+    before.write.mode("overwrite").parquet(stage + "_files")
     rerun = pipeline.incremental_drop_ingest(spark, os.path.join(root, "drops"), stage)
     assert rerun.count() == rerun.distinct().count() == 10
+    _write(root, "d1", {"Shop_JP.csv": f"{H}\nRunner,A,¥15000,,9\n"})  # arrives late in a known folder
+    assert pipeline.incremental_drop_ingest(spark, os.path.join(root, "drops"), stage).count() == 11
 
 
 def test_publish_prunes_partitions_and_pushes_model_filter(spark, delivered, rates, tmp_path):
