@@ -136,9 +136,11 @@ def local_links(ids: np.ndarray, roots: np.ndarray, sizes: np.ndarray, reach: np
         return np.bincount(postings[where], minlength=n)
 
     links, done = [], []  # done: sets with computed overlaps, latest last
-    largest = np.bincount(component).argmax()
+    # Members of one component need no look of their own.  It stays the same one through all
+    # merges: sets skipped for different components could miss a link between them.
+    skipped = np.bincount(component).argmax()
     for x in order:
-        if component[x] == largest:
+        if component[x] == skipped:
             continue
         need = -(-percent * (sizes[x] + low) // (100 + percent))
         alive = (percent * low <= 100 * sizes[x]) & (100 * high >= percent * sizes[x]) & (np.minimum(reach[x], far) >= need)
@@ -159,7 +161,8 @@ def local_links(ids: np.ndarray, roots: np.ndarray, sizes: np.ndarray, reach: np
         for c in np.unique(component[partners]):
             links.append((int(ids[x]), int(ids[partners[component[partners] == c][0]])))
             component[component == c] = component[x]
-        largest = np.bincount(component).argmax()
+            if c == skipped:
+                skipped = component[x]
     return links
 
 

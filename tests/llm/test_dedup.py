@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,5 +72,16 @@ def test_ngram_components(spark, monkeypatch, block):
     assert got == brute_force(rows)
 
 
+def test_links_of_components_that_grow_in_turn():
+    c = set(range(20))
+    a1, b1 = c - {0, 1} | {20, 21}, c - {2, 3} | {30, 31}  # both link with c, not with each other
+    a2, b2 = a1 - {4, 5} | {22, 23}, b1 - {6, 7} | {32, 33}  # these only with a1 and b1
+    sets = [a1, b1, c, b2, a2]
+    size = np.full(5, 20)
+    grams = np.concatenate([sorted(s) for s in sets])
+    links = ngram_jaccard.local_links(np.arange(5), np.array([0, 1, 2, 1, 0]), size, size, grams, np.arange(6) * 20, 75)
+    assert {frozenset(link) for link in links} == {frozenset((0, 2)), frozenset((1, 2))}
+
+
 def test_ngram_components_of_nothing(spark):
     assert ngram_jaccard.ngram_components(spark.createDataFrame([], SCHEMA)).count() == 0
