@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import base64
 import binascii
+import bisect
+import itertools
 import re
 import zlib
 from collections.abc import Iterator
@@ -62,35 +64,52 @@ def _place(span: Span) -> tuple[int, int, int]:
 
 class _Layer(NamedTuple):
     text: str
-    places: list[tuple[int, int]] | tuple[int, int] | None  # each character's place in the original; one for all; or as they stand
+    outer: _Layer | None = None  # the layer that this one was decoded from
+    starts: list[int] = []  # where the pieces of this text begin
+    pieces: list[tuple[int, int, int]] = []  # each piece's place in the outer text, and characters there for each one here; 0: all for each
 
     def place(self, start: int, end: int) -> tuple[int, int]:
-        if self.places is None:
-            return start, end
-        if isinstance(self.places, tuple):
-            return self.places
-        return self.places[start][0], self.places[end - 1][1]
+        """Where these characters stand in the original text."""
+        layer = self
+        while layer.outer is not None:
+            start, end = layer._outside(start)[0], layer._outside(end - 1)[1]
+            layer = layer.outer
+        return start, end
+
+    def _outside(self, at: int) -> tuple[int, int]:
+        i = bisect.bisect_right(self.starts, at) - 1
+        start, end, width = self.pieces[i]
+        start += (at - self.starts[i]) * width
+        return start, start + width if width else end
+
+
+def _layer(outer: _Layer, parts: list[tuple[str, int, int, int]]) -> _Layer:
+    parts = [p for p in parts if p[0]]
+    starts = [0, *itertools.accumulate(len(p[0]) for p in parts)][:len(parts)]
+    return _Layer("".join(p[0] for p in parts), outer, starts, [p[1:] for p in parts])
 
 
 def _unescape(layer: _Layer, start: int, end: int) -> _Layer:
     """The part with percent, ``\\u`` and ``\\x`` escapes resolved."""
-    out, places, at = [], [], start
+    parts, at = [], start
     for m in _ESCAPE.finditer(layer.text, start, end):
-        out.append(layer.text[at:m.start()])
-        places += [layer.place(i, i + 1) for i in range(at, m.start())]
+        parts.append((layer.text[at:m.start()], at, m.start(), 1))
         if m[0][0] == "%":
             plain = binascii.unhexlify(m[0].replace("%", "")).decode("utf-8", "replace")
         else:
             plain = chr(int(m[0][2:], 16))
-        out.append(plain)
-        if len(plain) * 3 == len(m[0]) and m[0][0] == "%":  # one escape for each character
-            places += [layer.place(m.start() + 3 * i, m.start() + 3 * i + 3) for i in range(len(plain))]
-        else:
-            places += [layer.place(*m.span())] * len(plain)
+        one_each = m[0][0] == "%" and len(plain) * 3 == len(m[0])
+        parts.append((plain, *m.span(), 3 if one_each else 0))
         at = m.end()
-    out.append(layer.text[at:end])
-    places += [layer.place(i, i + 1) for i in range(at, end)]
-    return _Layer("".join(out), places)
+    return _layer(layer, [*parts, (layer.text[at:end], at, end, 1)])
+
+
+def _unescaped(layer: _Layer) -> Iterator[_Layer]:
+    """The whole text without escapes, and each run that had some: words before a run can hide the name it begins with."""
+    if ("%" in layer.text or "\\" in layer.text) and _ESCAPE.search(layer.text):
+        yield _unescape(layer, 0, len(layer.text))
+        for m in _ESCAPED.finditer(layer.text):
+            yield _unescape(layer, *m.span())
 
 
 def _unpack(data: bytes) -> str | None:
@@ -115,19 +134,20 @@ def hidden_secrets(text: str, data: bytes | None = None) -> list[Span]:
     data = text.encode("utf-8", "surrogatepass") if data is None else data
     if "%" not in text and "\\" not in text and b"x" * 16 not in data.translate(_BASE64_CLASS):
         return []
-    found, seen, work = set(), {text}, [_Layer(text, None)]
+    found, seen, work = set(), {(text, (0, len(text)))}, [_Layer(text)]
     while work:
         layer = work.pop()
-        if layer.places is not None:
+        if layer.outer is not None:
             found |= {Span(*layer.place(s.start, s.end), s.kind) for s in plain_secrets(layer.text)}
-        parts = [_unescape(layer, *m.span()) for m in _ESCAPED.finditer(layer.text)] if "%" in layer.text or "\\" in layer.text else []
+        parts = list(_unescaped(layer))
         for m in _BASE64.finditer(layer.text):
             body = m[0].rstrip("=").translate({45: "+", 95: "/"})
             if len(body) % 4 != 1 and (plain := _unpack(base64.b64decode(body + "=" * (-len(body) % 4)))):
-                parts.append(_Layer(plain, layer.place(*m.span())))
+                parts.append(_layer(layer, [(plain, *m.span(), 0)]))
         for part in parts:
-            if (part.text, str(part.places)) not in seen and part.text != layer.text:  # a part that decodes to itself ends here
-                seen.add((part.text, str(part.places)))
+            key = part.text, part.place(0, len(part.text))
+            if key not in seen and part.text != layer.text:  # a part that decodes to itself ends here
+                seen.add(key)
                 work.append(part)
     # One secret may be reached through an encoded part and through a longer one around it.
     shortest = {(s.start, s.kind): s for s in sorted(found, key=lambda s: -s.end)}

@@ -60,6 +60,15 @@ def test_hidden_secrets():
     assert hidden_secrets("100% plain \\ text " + "word" * 20) == []
 
 
+def test_escaped_name_and_value_apart():
+    # Invented credentials.
+    text = r'é {\u0022password\u0022: \u0022invented-for-this-test\u0022} 100%25'
+    (found,) = hidden_secrets(text)
+    assert text[found.start:found.end] == r'password\u0022: \u0022invented-for-this-test'
+    text = "secret: token%3Ainvented-for-this-test"  # the words before take the name in the whole text
+    assert [text[s.start:s.end] for s in hidden_secrets(text)] == ["token%3Ainvented-for-this-test"]
+
+
 def test_long_runs_without_spaces():
     run = "ü" * 300_000
     assert hidden_secrets(f"100% {run}") == []
