@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import binascii
 import bisect
+import codecs
 import itertools
 import re
 import zlib
@@ -32,6 +33,7 @@ KINDS = ("assign", "access", "hex")
 _ESCAPED = re.compile(r"(?<!\S)\S*?(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})\S*")
 _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
 
 # Runs that can only be in a text if these strings are in its classes of bytes.
 _HEX_CLASS = bytes(120 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
@@ -67,6 +69,7 @@ class _Layer(NamedTuple):
     outer: _Layer | None = None  # the layer that this one was decoded from
     starts: list[int] = []  # where the pieces of this text begin
     pieces: list[tuple[int, int, int]] = []  # each piece's place in the outer text, and characters there for each one here; 0: all for each
+    joined: bool = False  # decoded from several lines together, or from a part of such a text
 
     def place(self, start: int, end: int) -> tuple[int, int]:
         """Where these characters stand in the original text."""
@@ -83,10 +86,10 @@ class _Layer(NamedTuple):
         return start, start + width if width else end
 
 
-def _layer(outer: _Layer, parts: list[tuple[str, int, int, int]]) -> _Layer:
+def _layer(outer: _Layer, parts: list[tuple[str, int, int, int]], joined: bool = False) -> _Layer:
     parts = [p for p in parts if p[0]]
     starts = [0, *itertools.accumulate(len(p[0]) for p in parts)][:len(parts)]
-    return _Layer("".join(p[0] for p in parts), outer, starts, [p[1:] for p in parts])
+    return _Layer("".join(p[0] for p in parts), outer, starts, [p[1:] for p in parts], joined or outer.joined)
 
 
 def _unescape(layer: _Layer, start: int, end: int) -> _Layer:
@@ -112,21 +115,80 @@ def _unescaped(layer: _Layer) -> Iterator[_Layer]:
             yield _unescape(layer, *m.span())
 
 
-def _unpack(data: bytes) -> str | None:
-    """Bytes as text, after decompressing them as often as needed; None if they are no text."""
+def _unpack(data: bytes) -> tuple[bytes, int]:
+    """The bytes, decompressed as often as needed, and how many of the given ones that took; 0 if they are not compressed."""
+    used = 0
     while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
         try:
-            smaller = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, UNPACKED_BYTES)
+            smaller = unpacker.decompress(data, UNPACKED_BYTES)
         except zlib.error:
             break
-        if smaller == data:
+        if not smaller or smaller == data:
             break
+        used = used or len(data) - len(unpacker.unused_data)
         data = smaller
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c.isspace() for c in text) else None
+    return data, used
+
+
+def _wrapped(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Places of the lines that may be one base64 part: each run alone, and lines of one width with the shorter last one.
+
+    The line before them is tried as their first one too, as other text may share that line.
+    """
+    done = 0
+    for m in _BASE64.finditer(text):
+        yield [m.span()]
+        if m.start() < done:
+            continue
+        lines = [m.span()]
+        while lines[-1][1] - lines[-1][0] >= 16 and text[lines[-1][1] - 1] != "=" and (after := _NEXT_LINE.match(text, lines[-1][1])):
+            lines.append(after.span(1))
+        done = lines[-1][1]
+        widths, i = [end - start for start, end in lines], 0
+        while i < len(lines):
+            j = next((j for j in range(i, len(lines)) if widths[j] != widths[i]), len(lines))
+            last = j + 1 if j < len(lines) and widths[j] < widths[i] else j
+            if last - i > 1:
+                yield lines[i:last]
+            if i:
+                yield lines[i - 1:last]
+            i = j
+
+
+def _decoded(layer: _Layer) -> Iterator[_Layer]:
+    """Texts of the base64 parts.  Bytes that are no text are replaced, as a secret may stand between them."""
+    for lines in _wrapped(layer.text):
+        runs = [layer.text[start:end].rstrip("=").translate({45: "+", 95: "/"}) for start, end in lines]
+        body = "".join(runs)
+        body = body[:len(body) - (len(body) % 4 == 1)]
+        packed = base64.b64decode(body + "=" * (-len(body) % 4))
+        data, used = _unpack(packed)
+        ends = [n * 3 // 4 for n in itertools.accumulate(map(len, runs))]
+        if used:
+            last = min(bisect.bisect_left(ends, used), len(lines) - 1)
+            pieces = [(data, lines[0][0], lines[last][1])]
+        else:
+            pieces = [(data[a:b], *line) for a, b, line in zip([0, *ends], [*ends[:-1], len(data)], lines)]
+        for encoding in ("utf-8", "utf-16-le", "utf-16-be") if b"\0" in data else ("utf-8",):  # Latin letters in UTF-16 have zero bytes
+            decoder = codecs.getincrementaldecoder(encoding)("replace")
+            yield _layer(layer, [(decoder.decode(part, i == len(pieces)), start, end, 0) for i, (part, start, end) in enumerate(pieces, 1)],
+                         len(lines) > 1)
+
+
+def _without_pieces(found: set[Span], joined: set[Span]) -> set[Span]:
+    """The spans that do not lie inside a longer one of their kind that was read from joined lines."""
+    out = set(found)
+    for kind in {s.kind for s in joined}:
+        around = sorted((s for s in joined if s.kind == kind), key=lambda s: (s.start, -s.end))
+        begins, reach = [s.start for s in around], list(itertools.accumulate((s.end for s in around), max))
+        for s in found:
+            if s.kind == kind:
+                before = bisect.bisect_left(begins, s.start)  # joined spans that begin earlier
+                same = before < len(begins) and begins[before] == s.start and around[before].end > s.end
+                if same or before and reach[before - 1] >= s.end:
+                    out.discard(s)
+    return out
 
 
 def hidden_secrets(text: str, data: bytes | None = None) -> list[Span]:
@@ -134,21 +196,22 @@ def hidden_secrets(text: str, data: bytes | None = None) -> list[Span]:
     data = text.encode("utf-8", "surrogatepass") if data is None else data
     if "%" not in text and "\\" not in text and b"x" * 16 not in data.translate(_BASE64_CLASS):
         return []
-    found, seen, work = set(), {(text, (0, len(text)))}, [_Layer(text)]
+    found, joined, seen, work = set(), set(), {(text, (0, len(text)))}, [_Layer(text)]
     while work:
         layer = work.pop()
         if layer.outer is not None:
-            found |= {Span(*layer.place(s.start, s.end), s.kind) for s in plain_secrets(layer.text)}
-        parts = list(_unescaped(layer))
-        for m in _BASE64.finditer(layer.text):
-            body = m[0].rstrip("=").translate({45: "+", 95: "/"})
-            if len(body) % 4 != 1 and (plain := _unpack(base64.b64decode(body + "=" * (-len(body) % 4)))):
-                parts.append(_layer(layer, [(plain, *m.span(), 0)]))
-        for part in parts:
-            key = part.text, part.place(0, len(part.text))
-            if key not in seen and part.text != layer.text:  # a part that decodes to itself ends here
+            spans = {Span(*layer.place(s.start, s.end), s.kind) for s in plain_secrets(layer.text)}
+            found |= spans
+            joined |= spans if layer.joined else set()
+        for part in itertools.chain(_unescaped(layer), _decoded(layer)):
+            if not part.text or part.text == layer.text:  # a part that decodes to itself ends here
+                continue
+            key = part.text, part.place(0, len(part.text)), part.joined
+            if key not in seen:
                 seen.add(key)
                 work.append(part)
+    # What one line shows of a secret that goes on in the next is no secret of its own.
+    found = _without_pieces(found, joined)
     # One secret may be reached through an encoded part and through a longer one around it.
     shortest = {(s.start, s.kind): s for s in sorted(found, key=lambda s: -s.end)}
     return sorted(shortest.values(), key=_place)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import re
 import urllib.parse
 
 from shelfwise.llm.license_scan import license_digest, scan_licenses
@@ -69,6 +70,25 @@ def test_escaped_name_and_value_apart():
     assert [text[s.start:s.end] for s in hidden_secrets(text)] == ["token%3Ainvented-for-this-test"]
 
 
+def test_wrapped_and_odd_base64():
+    # Invented credentials and filler.
+    filler = " ".join(f"{i * i:x}" for i in range(90))
+    wrap = lambda data, width, end="\n": end.join(re.findall(f".{{1,{width}}}", base64.b64encode(data).decode()))
+    inside = f"{filler} {SECRET} {filler}".encode()
+    for width in (64, 76, 70):
+        for shift in range(0, 60, 7):  # the secret crosses line breaks at different places
+            for end in ("\n", "\r\n  "):
+                text = "-----BEGIN CERTIFICATE-----\n" + wrap(b"." * shift + inside, width, end) + "\n-----END-----"
+                (found,) = hidden_secrets(text)
+                assert found.kind == "assign" and found.end - found.start <= 2 * width + len(end)
+        packed = wrap(gzip.compress(inside), width)
+        (found,) = hidden_secrets(f"é {packed}\nend")
+        assert (found.start, found.kind) == (2, "assign") and found.end > 2 + 2 * width
+    plain = SECRET.encode()
+    for data in (b"\xef\xbb\xbf" + plain, SECRET.encode("utf-16"), SECRET.encode("utf-16-be"), b"\x01\xff " + plain, gzip.compress(b"\x00 " + plain)):
+        assert [s.kind for s in hidden_secrets(base64.b64encode(data).decode())] == ["assign"], data
+
+
 def test_long_runs_without_spaces():
     run = "ü" * 300_000
     assert hidden_secrets(f"100% {run}") == []
