@@ -41,8 +41,14 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Read small sources up to half as often again; every document stays."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    """Read small sources up to half as often again; every document stays.
+
+    Written in the order of the mix, as packing takes documents as they stand: so
+    sources alternate, and a document's readings lie apart.
+    """
+    mixed = mixing.mix_sources(docs.select("doc_id", "text", "source", F.struct("*").alias("row")))
+    # Documents without an id share a place, so their texts tell them apart.
+    return mixed.orderBy("mix_position", F.xxhash64("text")).select("row.*")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

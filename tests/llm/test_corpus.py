@@ -128,6 +128,22 @@ def test_exact_stage_keeps_different_texts(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[i] for i in (0, 2, 3, 4, 6, 8)], key=str)
 
 
+def test_mixed_sources_are_written_in_the_order_of_the_mix(spark, workdir):
+    rows = [(i, f"text {i}", "small" if i < 200 else "big") for i in range(2000)]  # source after source
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    ids = [r.doc_id for r in mixed.collect()]
+    places = {}
+    for at, doc in enumerate(ids):
+        places.setdefault(doc, []).append(at)
+    again = [at for at in places.values() if len(at) > 1]
+    assert len(places) == 2000 and len(again) > 50
+    assert sum(b - a < 20 for a, b in again) < len(again) / 10
+    small = [sum(doc < 200 for doc in ids[i:i + 500]) for i in range(0, 2000, 500)]
+    assert min(small) > 30 and max(small) < 120
+
+
 def test_pipeline_drops_copies_only(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
     packed = corpus_pipeline.run(spark, tables)
