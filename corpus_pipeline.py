@@ -32,12 +32,16 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies.
+    """Keep one document of each group of near copies, the one with the smallest doc_id.
 
-    Rows that share a doc_id stay or go together; rows without one stay.
+    Rows are told apart by doc_id and text, so different texts that share a doc_id
+    or have none are judged each on its own.  Rows with a doc_id are kept first.
     """
-    dropped = ngram_jaccard.ngram_components(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha256"))
+    rows = docs.select(F.struct("*").alias("row"), "text", key.alias("row_key"))
+    groups = ngram_jaccard.ngram_components(rows, "row_key")
+    dropped = groups.where(F.col("row_key") != F.col("component_id")).select(F.to_json("row_key").alias("dropped")).distinct()
+    return rows.join(dropped, F.to_json("row_key") == F.col("dropped"), "left_anti").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -128,6 +128,16 @@ def test_exact_stage_keeps_different_texts(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[i] for i in (0, 2, 3, 4, 6, 8)], key=str)
 
 
+def test_near_stage_judges_texts_that_share_an_id(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, text), (2, text + " more"), (2, "another text under the same id"), (None, text + " again"), (None, "alone"),
+            (None, text.replace("word", "term")), (None, text.replace("word", "term") + " more"), (3, None), (10, text + " x")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    kept = [tuple(r) for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()]
+    assert len(kept) == 5 and set(kept) > {rows[0], rows[2], rows[4], rows[7]}
+    assert len({rows[5], rows[6]} & set(kept)) == 1
+
+
 def test_mixed_sources_are_written_in_the_order_of_the_mix(spark, workdir):
     rows = [(i, f"text {i}", "small" if i < 200 else "big") for i in range(2000)]  # source after source
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
