@@ -1,7 +1,7 @@
 """Mix documents of several sources to tempered weights.
 
 A source that holds most of the text would dominate training.  Raising every
-source's share of words to a power below one and normalising flattens the mix.
+source's share of bytes to a power below one and normalising flattens the mix.
 The power is found by bisection so that the mix meets a target: an entropy, or a
 limit on how often the most repeated source is read.  Every source is read at
 least once, so no text is lost; smaller sources are read again in part.
@@ -61,27 +61,31 @@ def mix_sources(docs: DataFrame, max_passes: float = 1.5, target_entropy: float
                 text_col: str = "text", source_col: str = "source", seed: int = 17) -> DataFrame:
     """The readings of every document in the mix.
 
+    Sources are weighed by the bytes of their texts in UTF-8, which follow tokens
+    also in scripts without spaces.
+
     Returns the input's columns plus reading (1 for the first), mix_position
     (double in [0, 1); sorted by it, every stretch of the mix holds the sources
     in their weights), mix_words (the document's number of words) and
-    mix_weight (its source's share of the mix).  These replace input columns of
+    mix_weight (its source's share of the mix's bytes).  These replace input columns of
     the same names.
 
     Every document is read at least once.  Null sources are one source of their
-    own.  Repeated rows share their decision.  Sources without words are read
+    own.  Repeated rows share their decision.  Sources without text are read
     once, with weight 0.  An empty table gives an empty mix.
 
     A source's last, partial pass takes its documents in the order of a seeded
-    hash until the word budget is met.  Words are summed per block of hash
+    hash until the byte budget is met.  Bytes are summed per block of hash
     values first, then only inside the block where the budget ends, so no task
     holds a source.  The Spark driver sees one row per source, never documents.
     Texts are not shuffled.
     """
     spark = docs.sparkSession
     words = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    size = F.octet_length(F.coalesce(F.col(text_col), F.lit(""))).cast("long")
     order = F.xxhash64(F.col(id_col), F.lit(seed))
     unit = lambda hashed: hashed / F.lit(2.0 ** 64) + F.lit(0.5)
-    sized = docs.select(F.col(source_col).alias("source"), order.alias("place"), words.alias("n")).withColumn(
+    sized = docs.select(F.col(source_col).alias("source"), order.alias("place"), size.alias("n")).withColumn(
         "block", F.floor(unit(F.col("place")) * BLOCKS).cast("int")).checkpoint()
     blocks = sized.groupBy("source", "block").agg(F.sum("n").alias("n")).checkpoint()
     totals = [(r.source, r.n) for r in blocks.groupBy("source").agg(F.sum("n").alias("n")).collect()]

@@ -57,6 +57,13 @@ def test_mixing(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_weighs_texts_without_spaces(spark):
+    docs = spark.createDataFrame([(i, "word " * 30 if i % 2 else "文字" * 25, "ab"[i % 2]) for i in range(400)],
+                                 "doc_id int, text string, source string")  # 150 bytes each
+    weights = {r.source: r.mix_weight for r in mix_sources(docs).collect()}
+    assert weights == pytest.approx({"a": 0.5, "b": 0.5})
+
+
 def test_languages_on_held_out_documents(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
     known = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
