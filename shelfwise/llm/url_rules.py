@@ -36,18 +36,18 @@ SITE_RULES = (
 # Addresses that rarely hold prose worth training on: gambling, adult pages, pharmacy
 # spam, link farms, advertising and tracking.  An allow rule outweighs block rules.
 PATTERN_RULES = (
-    PatternRule(r"[./-]casino[./-]", ("casino",), "block"),
-    PatternRule(r"[./-]free-bets[./-]", ("free", "bets"), "block"),
-    PatternRule(r"[./-]poker[./-]", ("poker",), "block"),
+    PatternRule(r"[./-]casino([./?#-]|$)", ("casino",), "block"),
+    PatternRule(r"[./-]free-bets([./?#-]|$)", ("free", "bets"), "block"),
+    PatternRule(r"[./-]poker([./?#-]|$)", ("poker",), "block"),
     PatternRule(r"[./-]adult(-[a-z0-9]+)?\.", ("adult",), "block"),
-    PatternRule(r"[./-]porn[./-]", ("porn",), "block"),
-    PatternRule(r"[./-]xxx[./-]", ("xxx",), "block"),
-    PatternRule(r"[./-]cheap-pills[./-]", ("cheap", "pills"), "block"),
-    PatternRule(r"[./-]viagra[./-]", ("viagra",), "block"),
-    PatternRule(r"[./-]spam-farm[./-]", ("spam", "farm"), "block"),
-    PatternRule(r"[./-]payday-loans[./-]", ("payday", "loans"), "block"),
-    PatternRule(r"[./-]ads-track[./-]", ("ads", "track"), "block"),
-    PatternRule(r"[./-]doubleclick[./-]", ("doubleclick",), "block"),
+    PatternRule(r"[./-]porn([./?#-]|$)", ("porn",), "block"),
+    PatternRule(r"[./-]xxx([./?#-]|$)", ("xxx",), "block"),
+    PatternRule(r"[./-]cheap-pills([./?#-]|$)", ("cheap", "pills"), "block"),
+    PatternRule(r"[./-]viagra([./?#-]|$)", ("viagra",), "block"),
+    PatternRule(r"[./-]spam-farm([./?#-]|$)", ("spam", "farm"), "block"),
+    PatternRule(r"[./-]payday-loans([./?#-]|$)", ("payday", "loans"), "block"),
+    PatternRule(r"[./-]ads-track([./?#-]|$)", ("ads", "track"), "block"),
+    PatternRule(r"[./-]doubleclick([./?#-]|$)", ("doubleclick",), "block"),
     PatternRule(r"/wp-login\.php", ("wp", "login", "php"), "block"),
     PatternRule(r"://[^/]*\.gov[./]", ("gov",), "allow"),
 )

@@ -21,6 +21,9 @@ def test_urls(spark):
         "http://a.net": ("a.net", "", None, "allow"),
         "http://casino.example.com/": ("casino.example.com", "/", None, "block"),
         "http://casinos.example.com/?u=x://b.net/": ("casinos.example.com", "/", None, "allow"),
+        "https://x.example.com/casino": ("x.example.com", "/casino", None, "block"),
+        "https://x.example.com/casino?page=2": ("x.example.com", "/casino", None, "block"),
+        "https://x.example.com/poker#top": ("x.example.com", "/poker", None, "block"),
         "a.net/x": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
