@@ -31,8 +31,14 @@ def phrase(label: str, text: str) -> Notice:
 
 PHRASES = (phrase("mit", "under the mit license"), phrase("apache-2", "apache license version 2"), phrase("cc-by-nc", "cc by nc"))
 
+# How files under the GNU licences name theirs, with or without "either" and later versions.
+GNU_HEADERS = tuple(
+    phrase(f"{label}-{version}", f"gnu {name} public license as published by the free software foundation {either}version {version}")
+    for label, name, version in (("agpl", "affero general", 3), ("gpl", "general", 2), ("gpl", "general", 3)) for either in ("", "either "))
+
 # Names and opening sentences of common public licences, as their texts state them.
 NOTICES = (
+    *GNU_HEADERS,
     phrase("agpl-3", "gnu affero general public license version 3"),
     phrase("all-rights-reserved", "all rights reserved"),
     phrase("cc-by-sa", "cc by sa"),

@@ -47,6 +47,16 @@ def test_licences(spark):
     assert license_digest(scan_licenses(docs.limit(0))).count() == 0
 
 
+def test_gnu_file_headers(spark):
+    header = ("it under the terms of the GNU {} Public License as published by\n# the Free Software Foundation; {}version {} of the "
+              "License, or (at your option) any later version.")
+    cases = {("General", "either ", 2): "gpl-2", ("General", "", 2): "gpl-2", ("General", "either ", 3): "gpl-3",
+             ("Affero General", "either ", 3): "agpl-3", ("General", "either ", 9): ""}
+    docs = spark.createDataFrame([(i, header.format(*case)) for i, case in enumerate(cases)], "doc_id int, text string")
+    got = {r.doc_id: (r.n_base, r.labels) for r in license_digest(scan_licenses(docs)).collect()}
+    assert got == {i: (0, label) for i, label in enumerate(cases.values())}
+
+
 # Invented credentials.
 SECRET = "password=invented-for-this-test"
 
