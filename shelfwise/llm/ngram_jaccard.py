@@ -46,7 +46,7 @@ def ngram_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(at)
     factors = mix(np.arange(1, words + 1, dtype=np.uint64)) | np.uint64(1)
     grams = np.zeros(len(hashes), np.uint64)
-    for k in range(words):
+    for k in range(min(words, len(hashes))):
         grams[:len(hashes) - k] += hashes[k:] * factors[k]
     mix_with = np.uint64(words)
     grams = mix(grams + mix_with)

@@ -8,6 +8,7 @@ partition begins, and the second pass cuts.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -31,20 +32,33 @@ ENCODED_AT_ONCE = 20_000
 
 
 class WordEncoder:
-    """Token ids of whole texts for a tokenizer that never joins words over white space.
-
-    Text repeats its words, so each distinct word is encoded once and its ids
-    are looked up afterwards.  Words of printable ASCII and Latin letters skip
-    the tokenizer's general normalising and splitting steps, which do nothing
-    to them but lower their case and split them by this pattern.
+    """Token ids of whole texts.
+
+    Text repeats its words, so with a tokenizer that lowers case and splits words
+    by the pattern below, and so never joins them over white space, each distinct
+    word is encoded once and its ids are looked up afterwards.  Words of printable
+    ASCII and Latin letters skip the tokenizer's general normalising and splitting
+    steps, which do no more to them than that.  With any other tokenizer, texts
+    are encoded whole.
     """
 
     _PLAIN = regex.compile(r"[!-~À-ÖØ-öø-ÿ]+")
-    _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+    _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    _PIECES = regex.compile(_PATTERN)
+    _STEPS = {
+        "normalizer": {"type": "Sequence", "normalizers": [
+            {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+        "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": _PATTERN}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+    }
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
+        own = json.loads(self.tokenizer.to_str())
+        self.by_word = (all(own[step] == known for step, known in self._STEPS.items()) and own["truncation"] is own["padding"] is None
+                        and not any(t["normalized"] or any(c.isspace() for c in t["content"]) for t in own["added_tokens"]))
         self.general = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.simple = normalizers.Sequence([]), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -68,6 +82,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, concatenated, and where each text's begin (one entry more at the end)."""
+        if not self.by_word:
+            whole = [np.array(ids, self.dtype) for ids in self._ids([t or "" for t in texts.to_pylist()], self.general)]
+            return np.concatenate([self.ids[:0], *whole]), np.append(0, np.cumsum([len(ids) for ids in whole], dtype=np.int64))
         if len(self.hashes) > REMEMBERED_WORDS:
             self.forget()
         words = find_words(texts, _CASED)

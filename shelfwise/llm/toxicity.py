@@ -70,12 +70,12 @@ def text_features(texts: pa.Array, lexicon: Lexicon, folds: np.ndarray) -> dict[
         out["distinct"] = np.bincount(text[once], minlength=n).astype(float)
         out["density"] = np.bincount(text, weight, n) * per_word
         np.maximum.at(out["strongest"], text, weight)
-        reader = np.flatnonzero(np.isin(words.hashes, _reader_hashes()))
-        if len(reader):
-            side = np.clip(np.searchsorted(reader, hits), 1, len(reader) - 1) if len(reader) > 1 else np.zeros(len(hits), int)
-            gap = np.minimum(abs(reader[side] - hits), abs(reader[side - 1] - hits))
-            near = (gap <= NEAR) & (reader[side] < words.at[text + 1] + NEAR)
-            out["near_reader"] = np.bincount(text[near], weight[near], n)
+        # The words that address the reader before and after each hit, if the text has them.
+        reader = np.concatenate([[-NEAR - 1], np.flatnonzero(np.isin(words.hashes, _reader_hashes())), [len(words.hashes) + NEAR]])
+        after = np.searchsorted(reader, hits)
+        near = ((reader[after] - hits <= NEAR) & (reader[after] < words.at[text + 1])
+                | (hits - reader[after - 1] <= NEAR) & (reader[after - 1] >= words.at[text]))
+        out["near_reader"] = np.bincount(text[near], weight[near], n).astype(float)  # whole numbers where none is near
     out["capitals"] = _share(data, bytes(range(65, 91)), ends) * per_byte
     out["exclamations"] = _share(data, b"!", ends) * per_byte
     out["punctuation"] = _share(data, bytes(c for c in range(33, 127) if not chr(c).isalnum()), ends) * per_byte
@@ -106,7 +106,7 @@ def _with_features(rows: DataFrame, lexicon: Lexicon, keep: dict[str, str]) -> D
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             made = text_features(batch.column("text"), lexicon, batch.column("fold").to_numpy())
-            yield pa.record_batch([*(batch.column(c) for c in keep), *(pa.array(made[f]) for f in FEATURES)], names=[*keep, *FEATURES])
+            yield pa.record_batch([*(batch.column(c) for c in keep), *(pa.array(made[f], pa.float64()) for f in FEATURES)], names=[*keep, *FEATURES])
 
     return rows.mapInArrow(work, ", ".join([*(f"{c} {t}" for c, t in keep.items()), *(f"{f} double" for f in FEATURES)]))
 

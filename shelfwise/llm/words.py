@@ -15,7 +15,6 @@ CHUNK_BYTES = 4 << 20
 _RNG = np.random.default_rng(20240229)
 _BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[0] = 0
-_BASE = 0x9E3779B97F4A7C15 | 1
 
 
 def byte_classes(separators: bytes, lower: bool = True) -> bytes:
@@ -47,10 +46,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int) -> np.ndarray:
-    out = np.full(max(n, 1), _BASE, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of bytes ``data[start:end]``; runs lie next to each other, in order, and none is empty.
+
+    Every place in a run has a factor of its own, unrelated to the others, so
+    that no arrangement of the same bytes is likelier to collide than another.
+    Zero bytes count for nothing.
+    """
+    hashes = np.empty(len(starts), np.uint64)
+    factors = mix(np.arange(1, int((ends - starts).max(initial=0)) + 1, dtype=np.uint64))
+    at = 0
+    while at < len(starts):  # blocks of whole runs keep the arrays of eight bytes a character small
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + (1 << 20), side="right")))
+        lo, hi, length = starts[at], ends[to - 1], ends[at:to] - starts[at:to]
+        values = _BYTE[data[lo:hi]]
+        values *= factors[np.arange(lo, hi) - np.repeat(starts[at:to], length)]
+        hashes[at:to] = np.add.reduceat(values, starts[at:to] - lo)
+        at = to
+    return mix(hashes)
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -110,18 +123,8 @@ def find_words(texts: pa.Array, classes: bytes) -> Words:
     starts = np.flatnonzero(first)
     if not len(starts):
         return none
-    hashes = np.empty(len(starts), np.uint64)
-    ends = np.append(starts[1:], len(raw))
-    powers = _powers(int((ends - starts).max()))
-    at = 0
-    while at < len(starts):  # blocks of whole words keep the arrays of eight bytes a character small
-        to = max(at + 1, int(np.searchsorted(ends, starts[at] + (1 << 20), side="right")))
-        lo, hi, length = starts[at], ends[to - 1], ends[at:to] - starts[at:to]
-        values = _BYTE[raw[lo:hi]]
-        values *= powers[np.arange(lo, hi) - np.repeat(starts[at:to], length)]
-        hashes[at:to] = np.add.reduceat(values, starts[at:to] - lo)
-        at = to
-    return Words(mix(hashes), np.searchsorted(starts, offsets), starts, data)
+    hashes = hash_runs(raw, starts, np.append(starts[1:], len(raw)))
+    return Words(hashes, np.searchsorted(starts, offsets), starts, data)
 
 
 def hash_word(word: str, classes: bytes = ALPHANUMERIC) -> int:

@@ -7,9 +7,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 import corpus_pipeline
 from shelfwise.llm import jobs, toxicity
@@ -39,6 +40,22 @@ def test_packing_round_trip(spark):
     assert pack_documents(docs.limit(0), default_tokenizer()).count() == 0
 
 
+def test_packing_keeps_words_apart_and_follows_the_tokenizer(spark, workdir):
+    flips = "a"
+    while len(flips) < 2048:  # doubled with a and b exchanged: words that simple hashes confuse
+        flips += flips.translate(str.maketrans("ab", "ba"))
+    texts = [flips, flips.translate(str.maketrans("ab", "ba")), "Hello World", "x Hello  World"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    cased = Tokenizer.from_file(default_tokenizer())
+    cased.normalizer = normalizers.NFC()
+    cased.save(f"{workdir}/cased.json")
+    for path in default_tokenizer(), f"{workdir}/cased.json":
+        tokenizer = Tokenizer.from_file(path)
+        rows = pack_documents(docs, path, length=1 << 14).orderBy("doc_id", "start").collect()
+        got = [[i for r in rows if r.doc_id == d for i in r.token_ids] for d in range(4)]
+        assert got == [tokenizer.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+
+
 def test_mixing(spark):
     shares = [0.7, 0.2, 0.1]
     power = find_power(shares, max_passes=2)
@@ -98,6 +115,13 @@ def test_toxicity_without_enough_labels(spark):
         assert [tuple(r) for r in got] == [(1, score, int(score >= 0.3)), (2, score, int(score >= 0.3))]
 
 
+def test_toxicity_features_of_readers_far_from_marker_words():
+    lexicon = toxicity.Lexicon(np.array([toxicity.hash_word("nasty")], np.uint64), np.ones((1, toxicity.FOLDS + 1)))
+    made = toxicity.text_features(pa.array(["nasty a b c d e f g h you", None, "", "you", "nasty"]), lexicon, np.full(5, toxicity.FOLDS))
+    assert all(values.dtype == float for values in made.values())
+    assert made["near_reader"].tolist() == [0] * 5 and made["evidence"].tolist() == [1, 0, 0, 0, 1]
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")

@@ -85,3 +85,9 @@ def test_links_of_components_that_grow_in_turn():
 
 def test_ngram_components_of_nothing(spark):
     assert ngram_jaccard.ngram_components(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("text", [" ".join("abcdef"[:n]) for n in range(7)])
+def test_ngram_components_of_one_short_text(spark, text):
+    row = ngram_jaccard.ngram_components(spark.createDataFrame([(1, text, 0, "")], SCHEMA)).first()
+    assert tuple(row) == (1, max(len(text.split()) - 4, min(len(text), 1)), 1)

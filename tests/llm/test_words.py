@@ -31,3 +31,12 @@ def test_chunks_keep_all_rows():
     parts = list(text_chunks(iter([batch, batch.slice(0, 0)]), limit=10))
     assert len(parts) > 2
     assert [t for p in parts for t in p.column(0).to_pylist()] == TEXTS
+
+
+def test_words_of_the_same_letters_have_different_hashes():
+    word, words = "a", []
+    for _ in range(12):
+        other = word.translate(str.maketrans("ab", "ba"))
+        words += [word, other]
+        word += other
+    assert len({hash_word(w) for w in words}) == len(words)
