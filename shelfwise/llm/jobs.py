@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (exact_dedup, language_id, license_scan, mixing, ngram_jaccard, packing, prefix_forest, secret_scan,
-                           toxicity, url_rules)
+from shelfwise.llm import (collocations, exact_dedup, language_id, license_scan, mixing, ngram_jaccard, packing, prefix_forest, secret_scan,
+                           token_counts, toxicity, url_rules)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,9 +20,9 @@ def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def default_tokenizer() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +80,13 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document, also in encoded parts."""
     return secret_scan.secret_digest(secret_scan.scan_secrets(_table(spark, tables_dir, "documents")))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words attract each other most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens each document has for a byte-level tokenizer, and whether that exceeds 1024."""
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), default_tokenizer("byte_bpe_50k.json"))

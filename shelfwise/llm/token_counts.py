@@ -51,12 +51,12 @@ class TokenCounter:
         self.tokenizer.no_padding()
         own = json.loads(self.tokenizer.to_str())
         steps = own["pre_tokenizer"] or {}
-        self.splits_locally = (own["normalizer"] is None and steps.get("type") == "ByteLevel" and steps["use_regex"]
+        self.splits_locally = (own["normalizer"] is own["post_processor"] is None and steps.get("type") == "ByteLevel" and steps["use_regex"]
                                and not steps["add_prefix_space"] and not any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in own["added_tokens"]))
         special = [t["content"] for t in own["added_tokens"]]
         # How far the end of a piece can change the words before it: a special token or a contraction may be cut.
         self.margin = max([3, *map(len, special)])
-        self.unusual = "|".join([*map(re.escape, special), "[\x1c-\x1f\x85\xa0  -     　]"])
+        self.unusual = "|".join([*map(re.escape, special), "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"])
         self.hashes, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
     def _encoded(self, texts: list[str]) -> np.ndarray:
@@ -101,9 +101,9 @@ class TokenCounter:
     def word_starts(self, pieces: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each piece its number of tokens, where its words begin, and how many tokens stand before each."""
         for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False):
-            words = np.array(e.word_ids, np.int64)
+            words, offsets = np.array(e.word_ids, np.int64), e.offsets
             before = np.flatnonzero(np.append(True, words[1:] != words[:-1])[:len(words)])
-            yield len(words), np.array([e.offsets[i][0] for i in before], np.int64), before
+            yield len(words), np.array([offsets[i][0] for i in before], np.int64), before
 
 
 _COUNTERS: dict[str, TokenCounter] = {}
