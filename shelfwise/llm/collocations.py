@@ -10,6 +10,7 @@ corpus are known from a first pass over the texts and never dealt out.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +26,13 @@ from shelfwise.session import ensure_checkpoint_dir
 BREAKS = b".,;:!?\n\v\f\r"
 _SEPARATORS = BREAKS + b" \t"
 _CLASSES = byte_classes(_SEPARATORS)
+_BY_BLANK = byte_classes(b" ", lower=False)
 _IS_BREAK = np.isin(np.arange(256), np.frombuffer(BREAKS, np.uint8))
 UNKNOWN = "und"
 # Suffixes that one task sorts, about 100 bytes each.
 SUFFIXES_PER_TASK = 4_000_000
+# Distinct suffixes that a task gathers before it passes them on.
+SUMMED_AT_ONCE = 1_000_000
 # Bits that say which word pairs are frequent: 8 MB.  Fewer let more rare pairs pass, which costs time but changes no result.
 PAIR_BITS = 26
 _BITMAP = 1 << 15  # bits in one of Spark's bitmaps
@@ -83,20 +87,13 @@ def _bits(pairs: DataFrame, bits: int) -> np.ndarray:
     return out.ravel()
 
 
-def frequent_beginnings(columns: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
+def frequent_beginnings(columns: np.ndarray, counts: np.ndarray, edge: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """Three-way partitioning of the suffixes ``columns[:, i]``, which stand for ``counts[i]`` places each.
 
     Yields (a suffix, number of columns, places) for each beginning that has
-    ``least`` places.  Those of the lowest and the highest suffix come with any
-    number of places, as neighbouring tasks may hold more of them.  A zero ends
-    a suffix early.
+    ``least`` places.  Those of suffixes marked in ``edge`` come with any number
+    of places, as other tasks may hold more of them.  A zero ends a suffix early.
     """
-    edge = np.zeros(len(counts), bool)
-    for pick in (np.min, np.max):
-        own = np.arange(len(counts))
-        for column in columns:
-            own = own[column[own] == pick(column[own])]
-        edge[own] = True
     stack = [(np.arange(len(counts)), 0)]
     while stack:
         own, depth = stack.pop()
@@ -113,6 +110,40 @@ def frequent_beginnings(columns: np.ndarray, counts: np.ndarray, least: int) ->
                 stack.append((equal, depth + 1))
 
 
+def _edge(langs: np.ndarray, phrases: pa.Array) -> np.ndarray:
+    """Marks the first and the last suffix in the order of language and text.
+
+    Where one holds a control character, which sorts below a blank, other
+    suffixes may begin with the part before it and lie on both sides.
+    """
+    out = np.zeros(len(langs), bool)
+    for lang, side in ((langs.min(), "min"), (langs.max(), "max")):
+        own = langs == lang
+        last = pc.min_max(phrases.filter(pa.array(own)))[side].as_py()
+        for begin in [last, *(last[:m.start()] for m in re.finditer("[\0-\x1f]", last))]:
+            out |= own & pc.or_(pc.equal(phrases, begin), pc.starts_with(phrases, f"{begin} ")).to_numpy(zero_copy_only=False)
+    return out
+
+
+class _Sums:
+    """Sums of numbers by 64-bit key, each with a text, of everything a task has seen since they were last taken."""
+
+    def __init__(self):
+        self.parts: list[tuple] = []
+        self.size = 0
+
+    def add(self, keys: np.ndarray, n: np.ndarray, *columns: pa.Array) -> None:
+        self.parts.append((keys, n, columns))
+        self.size += len(keys)
+
+    def take(self) -> list[pa.Array]:
+        keys, n = (np.concatenate([p[k] for p in self.parts]) for k in (0, 1))
+        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        columns = [pa.concat_arrays(c).take(pa.array(first)) for c in zip(*(p[2] for p in self.parts))]
+        self.parts, self.size = [], 0
+        return [*columns, pa.array(np.bincount(which, n, len(first)).astype(np.int64))]
+
+
 def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, lang_col: str = "lang", text_col: str = "text",
                   suffixes_per_task: int = SUFFIXES_PER_TASK, pair_bits: int = PAIR_BITS) -> DataFrame:
     """Columns lang, phrase, words, n: each language's phrases of up to ``longest`` words with ``least`` places.
@@ -127,9 +158,9 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, lang_col:
              .where((F.col("n") >= least) | F.col("phrase").isNull() & F.col("pair").isNull()).checkpoint())
     pairs = known.where("pair is not null")
     frequent = _bits(pairs, pair_bits)
-    words = [f"w{k}" for k in range(longest)]
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = _Sums()
         for batch in text_chunks(batches):
             places = _Places(batch)
             bit = (places.pairs >> np.uint64(64 - pair_bits)).astype(np.int64)
@@ -142,29 +173,34 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, lang_col:
                 open_ &= padded[at + k - 1]
                 length += open_
                 key = np.where(open_, mix(key + hashes[at + k]), key)
-            _, first, n = np.unique(key, return_index=True, return_counts=True)
-            at, length = at[first], length[first]
-            columns = [pa.array(np.where(length > k, hashes[at + k], np.uint64(0)).view(np.int64)) for k in range(longest)]
-            yield pa.record_batch([pa.array([places.langs[i] for i in places.lang[at]], pa.string()), *columns,
-                                   pa.array([places.text(i, k) for i, k in zip(at, length)], pa.string()), pa.array(n)], names=["lang", *words, "phrase", "n"])
+            key, first, n = np.unique(key, return_index=True, return_counts=True)
+            sums.add(key, n, pa.array([places.langs[i] for i in places.lang[at[first]]], pa.string()),
+                     pa.array([places.text(i, k) for i, k in zip(at[first], length[first])], pa.string()))
+            if sums.size > SUMMED_AT_ONCE:
+                yield pa.record_batch(sums.take(), names=["lang", "phrase", "n"])
+        if sums.size:
+            yield pa.record_batch(sums.take(), names=["lang", "phrase", "n"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = [b for b in batches if b.num_rows]
         if not own:
             return
         table = pa.Table.from_batches(own).combine_chunks()
+        phrases = pa.concat_arrays(table["phrase"].chunks)
         langs, lang = np.unique(table["lang"].to_numpy(), return_inverse=True)
-        columns = np.array([lang, *(table[w].to_numpy() for w in words)])
-        found = [f for f in frequent_beginnings(columns, table["n"].to_numpy(), least) if f[1] > 2]
+        words = find_words(phrases, _BY_BLANK)
+        place = words.at[:-1] + np.arange(longest)[:, None]
+        columns = np.where(place < words.at[1:], np.append(words.hashes, np.zeros(longest, np.uint64))[place], np.uint64(0))
+        found = [f for f in frequent_beginnings(np.vstack([lang.astype(np.uint64), columns]), table["n"].to_numpy(), _edge(lang, phrases), least) if f[1] > 2]
         for k in range(0, len(found), 100_000):
             which, lengths, sizes = np.array(found[k:k + 100_000]).T
-            texts = [" ".join(t.split(" ")[:n - 1]) for t, n in zip(table["phrase"].take(which).to_pylist(), lengths)]
+            texts = [" ".join(t.split(" ")[:n - 1]) for t, n in zip(phrases.take(pa.array(which)).to_pylist(), lengths)]
             yield pa.record_batch([pa.array(langs[lang[which]], pa.string()), pa.array(texts, pa.string()), pa.array(lengths - 1), pa.array(sizes)],
                                   names=["lang", "phrase", "words", "n"])
 
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (pairs.agg(F.sum("n")).first()[0] or 0) // suffixes_per_task)
-    found = (rows.mapInArrow(suffixes, f"lang string, {', '.join(f'{w} long' for w in words)}, phrase string, n long")
-             .repartitionByRange(tasks, "lang", *words).mapInArrow(sort, "lang string, phrase string, words long, n long")
+    found = (rows.mapInArrow(suffixes, "lang string, phrase string, n long").repartitionByRange(tasks, "lang", "phrase")
+             .mapInArrow(sort, "lang string, phrase string, words long, n long")
              .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     return known.where("pair is null").select("lang", "phrase", F.lit(1).cast("long").alias("words"), "n").union(found)
 

@@ -40,7 +40,7 @@ def expected(rows, least, longest, top):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_equals_plain_counting(spark, seed):
     rng = random.Random(seed)
-    words = ["a", "B", "b", "cc", "\u00c4", "\u00e4", "\u6587", "x\0", "of", "the"]
+    words = ["a", "B", "b", "cc", "\u00c4", "\u00e4", "\u6587", "x\0", "x", "a\1", "of", "the"]
     rows = [(rng.choice(["en", "de", None, "und"]), "".join(rng.choice(words) + rng.choice([" ", " ", "  ", "\t", ", ", "\n", " . "]) for _ in range(rng.randint(0, 60))))
             for _ in range(150)]
     rows += [("en", None), ("en", ""), (None, None), ("fr", " . "), ("en", "the very same line " * 30)] + [("en", "of the hot pair " + rng.choice(words))] * 40
@@ -60,6 +60,6 @@ def test_partitioning_finds_beginnings_also_across_tasks():
     for tasks in (1, 5, 40):
         total = Counter()
         for own in np.array_split(rows, tasks):
-            for which, depth, n in frequent_beginnings(own.T, np.ones(len(own), np.int64), 50):
+            for which, depth, n in frequent_beginnings(own.T, np.ones(len(own), np.int64), np.isin(np.arange(len(own)), [0, len(own) - 1]), 50):
                 total[tuple(own[which][:depth].tolist())] += n
         assert {k: n for k, n in total.items() if n >= 50} == {k: n for k, n in plain.items() if n >= 50}
