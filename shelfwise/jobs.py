@@ -186,7 +186,7 @@ def catalogue_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.price_versions(kept_lines_from_tables(spark, tables_dir))
+    return history.history_of_drops(kept_lines_from_tables(spark, tables_dir))
 
 
 def price_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
