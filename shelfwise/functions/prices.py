@@ -18,6 +18,19 @@ def parse_price(text: Column) -> Column:
     return F.when(kept != "", kept.try_cast("double"))
 
 
+def parse_marked_price(text: Column) -> Column:
+    """Read a price text by its own decimal and thousands marks.
+
+    The last dot or comma is the decimal point if one or two digits follow it up
+    to the end of the number; all other marks group digits.  Texts with anything
+    else between their digits, or without a digit, are null.
+    """
+    number = F.regexp_extract(text, r"(?s)[0-9](?:.*[0-9])?", 0)
+    cents = F.regexp_extract(number, r"[.,]([0-9]{1,2})\z", 1)
+    whole = F.regexp_replace(F.regexp_replace(number, r"[.,][0-9]{1,2}\z", ""), "[^0-9]", "")
+    return F.when(number.rlike(r"\A[0-9.,'\s\p{Z}]+\z"), F.concat(whole, F.lit("."), cents).try_cast("double"))
+
+
 def rint_places(x: Column, places: int) -> Column:
     """Binary rounding of a double, half to even, as ``rint(x * 10^p) / 10^p``.
 

@@ -23,7 +23,7 @@ from shelfwise.catalogue import (
     raw_kept_file_lines,
 )
 from shelfwise.operators import cleaning
-from shelfwise.plans import analytics, assortment, dated, history, pricing, promotions, quality
+from shelfwise.plans import analytics, assortment, dated, history, model_codes, pricing, promotions, quality, range_sketches, sales
 from shelfwise.plans.pipeline import read_processed, write_processed
 from shelfwise.schema import PROCESSED_COLUMNS
 from shelfwise.session import scratch_path
@@ -272,6 +272,18 @@ def model_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assortment.model_code_variants(kept_lines_from_tables(spark, tables_dir))
 
 
+def recover_model_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_codes.recover_model_numbers(read_feed_tables(spark, tables_dir).listings, classified_files(spark, tables_dir),
+                                             kept_file_lines(spark, tables_dir, complete_only=True))
+
+
+def range_overlap_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summaries of all deliveries, then the overlap of every two markets in the last 90 days."""
+    path = scratch_path(spark, "range-sketches")
+    range_sketches.store_range_sketches(kept_lines_from_tables(spark, tables_dir), path)
+    return range_sketches.range_overlap_estimates(spark, path)
+
+
 # With dated exchange rates and unit sales.
 
 def dated_dollar_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,14 +291,27 @@ def dated_dollar_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dated.dated_dollar_prices(kept_lines_from_tables(spark, tables_dir), rates)
 
 
+def price_inflation_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rates = spark.read.parquet(f"{tables_dir}/fx_rates_daily.parquet")
+    return dated.price_inflation_index(kept_lines_from_tables(spark, tables_dir), rates)
+
+
+def sell_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.sell_through(spark.read.parquet(f"{tables_dir}/unit_sales.parquet"))
+
+
+def price_elasticity_of_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.price_elasticity_of_sales(spark.read.parquet(f"{tables_dir}/unit_sales.parquet"))
+
+
 def market_currency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     rates = spark.read.parquet(f"{tables_dir}/fx_rates_daily.parquet")
     return dated.market_currency_check(kept_lines_from_tables(spark, tables_dir), rates)
 
 
 def markdown_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sales = spark.read.parquet(f"{tables_dir}/unit_sales.parquet")
-    return dated.markdown_uplift(kept_lines_from_tables(spark, tables_dir), sales)
+    sold = spark.read.parquet(f"{tables_dir}/unit_sales.parquet")
+    return dated.markdown_uplift(kept_lines_from_tables(spark, tables_dir), sold)
 
 
 # Model-based analyses.

@@ -6,11 +6,12 @@ each market and day, as local currency units per US dollar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import utc_day
-from shelfwise.functions.prices import list_and_current, parse_price, to_usd
+from shelfwise.functions.prices import list_and_current, parse_marked_price, parse_price, to_usd
+from shelfwise.operators.asof import latest_before
 from shelfwise.operators.quantiles import exact_median
 from shelfwise.plans.history import promotion_calendar
 
@@ -24,18 +25,43 @@ def dated_dollar_prices(lines: DataFrame, rates: DataFrame) -> DataFrame:
     """
     lines = lines.withColumn("_day", utc_day(F.col("captured_at")))
     days = lines.where("_day is not null").select("country_code", "_day").distinct()
-    quotes = (
-        days.join(rates.select("country_code", "rate_date", "units_per_usd"), "country_code")
-        .where("rate_date <= _day").groupBy("country_code", "_day")
-        .agg(F.max(F.struct("rate_date", "units_per_usd")).alias("_quote"))
-    )
+    quotes = latest_before(days, rates, ["country_code"], "_day", "rate_date", ["rate_date", "units_per_usd"])
     listed, current = list_and_current(parse_price(F.col("price_local")), parse_price(F.col("sale_price_local")))
-    rate = F.col("_quote.units_per_usd")
+    rate = F.col("units_per_usd")
     return lines.join(quotes, ["country_code", "_day"], "left").select(
-        "file_path", "line_no", "country_code", "model_number", "_quote.rate_date", "_quote.units_per_usd",
+        "file_path", "line_no", "country_code", "model_number", "rate_date", "units_per_usd",
         to_usd(listed, rate).alias("price_usd"), to_usd(current, rate).alias("current_price_usd"))
 
 
+def price_inflation_index(lines: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each market's price level from delivery to delivery, on the models that both have.
+
+    A model's price in a file is the median of its selling prices there, read by
+    their own decimal marks.  Each file's index is that of the market's file
+    before it times the geometric mean of the models' price changes; the first
+    is 100.  ``usd_index`` follows the dollar: it also falls when the currency does,
+    by the newest quote not after the day of arrival.
+    """
+    _, price = list_and_current(parse_marked_price(F.col("price_local")), parse_marked_price(F.col("sale_price_local")))
+    file = ["country_code", "file_path", "drop_id", "received_at"]
+    prices = lines.select(*file, "model_number", price.alias("_price")).where("_price > 0").groupBy(*file, "model_number").agg(F.median("_price").alias("_price"))
+    in_order = Window.partitionBy("country_code").orderBy("received_at", "file_path")  # a row for each file
+    files = prices.select(*file).distinct().withColumn("_no", F.row_number().over(in_order))
+    by_file = Window.partitionBy("country_code", "model_number").orderBy("_no")
+    change = F.when(F.lag("_no").over(by_file) == F.col("_no") - 1, F.log(F.col("_price") / F.lag("_price").over(by_file)))
+    steps = (
+        prices.join(files.select("country_code", "file_path", "_no"), ["country_code", "file_path"])
+        .withColumn("_change", change).groupBy(*file)
+        .agg(F.count("_change").alias("matched_models"), F.coalesce(F.avg("_change"), F.lit(0.0)).alias("_step"))
+        .withColumn("_day", utc_day(F.col("received_at")))
+    )
+    quoted = latest_before(steps, rates, ["country_code"], "_day", "rate_date", ["units_per_usd"])
+    local = 100 * F.exp(F.sum("_step").over(in_order))
+    return quoted.select(
+        "country_code", "drop_id", "received_at", "matched_models", local.alias("local_index"),
+        (local * F.first("units_per_usd").over(in_order) / F.col("units_per_usd")).alias("usd_index"))
+
+
 def market_currency_check(lines: DataFrame, rates: DataFrame, base: str = "US") -> DataFrame:
     """Markets whose parsed prices are off by a power of ten, as where "62,99" is read as 6299.
 

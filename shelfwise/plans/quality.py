@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.exact import half_up_ratio
-from shelfwise.functions.prices import parse_price
+from shelfwise.functions.prices import parse_marked_price, parse_price
 from shelfwise.operators.cleaning import KEPT, REJECTED, is_rollup, market_code
 from shelfwise.schema import REQUIRED_COLUMNS
 
@@ -171,18 +171,11 @@ def approx_distinct_pages(listings: DataFrame, rsd: float = 0.005) -> DataFrame:
 def locale_price_repair(lines: DataFrame) -> DataFrame:
     """Price texts that the enrichment misreads, with the amount by their own decimal and thousands marks.
 
-    The last dot or comma is the decimal point if one or two digits follow it up
-    to the end of the number; all other marks group digits.  Texts with anything
-    else between their digits have no new price.
+    ``functions.prices.parse_marked_price`` says how those marks are read.
     """
-    number = F.regexp_extract("price_local", r"(?s)[0-9](?:.*[0-9])?", 0)
-    cents = F.regexp_extract("_number", r"[.,]([0-9]{1,2})\z", 1)
-    whole = F.regexp_replace(F.regexp_replace("_number", r"[.,][0-9]{1,2}\z", ""), "[^0-9]", "")
-    repaired = F.when(F.col("_number").rlike(r"\A[0-9.,'\s\p{Z}]+\z"), F.concat(whole, F.lit("."), cents).try_cast("double"))
     return (
         lines.groupBy("country_code", "price_local").agg(F.count("*").alias("lines"))
-        .withColumn("_number", number)
         .select("country_code", F.col("price_local").alias("raw_price_text"),
-                parse_price(F.col("price_local")).alias("old_price"), repaired.alias("new_price"), "lines")
+                parse_price(F.col("price_local")).alias("old_price"), parse_marked_price(F.col("price_local")).alias("new_price"), "lines")
         .where(~F.col("old_price").eqNullSafe(F.col("new_price")))
     )
