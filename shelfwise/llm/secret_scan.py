@@ -15,7 +15,7 @@ import codecs
 import itertools
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,8 +38,10 @@ _NEXT_LINE = re.compile(r"[\x20\t]*\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})")
 # Runs that can only be in a text if these strings are in its classes of bytes.
 _HEX_CLASS = bytes(120 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
 _BASE64_CLASS = bytes(120 if chr(c).isalnum() and c < 128 or chr(c) in "+/_-" else 32 for c in range(256))
-# A compressed part that unpacks to more is read up to here; nothing that is text expands so far.
-UNPACKED_BYTES = 64 << 20
+# What follows a percent sign or a backslash that an escape stood for, if the two make another escape.
+_NESTED = {"%": re.compile(r"([0-7][0-9A-Fa-f])"), "\\": re.compile(r"u(00[0-7][0-9A-Fa-f])|x([0-7][0-9A-Fa-f])")}
+# Compressed parts are unpacked and searched this many bytes at a time; windows share at least OVERLAP bytes.
+WINDOW, OVERLAP = 16 << 20, 1 << 20
 
 
 class Span(NamedTuple):
@@ -93,18 +95,28 @@ def _layer(outer: _Layer, parts: list[tuple[str, int, int, int]], joined: bool =
 
 
 def _unescape(layer: _Layer, start: int, end: int) -> _Layer:
-    """The part with percent, ``\\u`` and ``\\x`` escapes resolved."""
-    parts, at = [], start
-    for m in _ESCAPE.finditer(layer.text, start, end):
-        parts.append((layer.text[at:m.start()], at, m.start(), 1))
+    """The part with percent, ``\\u`` and ``\\x`` escapes resolved.
+
+    An escape may stand for a sign that begins another one, as in ``%252541``; such
+    a chain is followed to its end at once, however long it is.
+    """
+    text, parts, at = layer.text, [], start
+    while m := _ESCAPE.search(text, at, end):
+        parts.append((text[at:m.start()], at, m.start(), 1))
         if m[0][0] == "%":
-            plain = binascii.unhexlify(m[0].replace("%", "")).decode("utf-8", "replace")
+            plain, width = binascii.unhexlify(m[0].replace("%", "")).decode("utf-8", "replace"), 3
         else:
-            plain = chr(int(m[0][2:], 16))
-        one_each = m[0][0] == "%" and len(plain) * 3 == len(m[0])
-        parts.append((plain, *m.span(), 3 if one_each else 0))
-        at = m.end()
-    return _layer(layer, [*parts, (layer.text[at:end], at, end, 1)])
+            plain, width = chr(int(m[0][2:], 16)), len(m[0])
+        at, last = m.end(), plain[-1:]
+        while last in _NESTED and (inner := _NESTED[last].match(text, at, end)):
+            last, at = chr(int(inner[inner.lastindex], 16)), inner.end()
+        one_each = len(plain) * width == len(m[0])
+        if at > m.end():
+            parts.append((plain[:-1], m.start(), m.end() - width, width if one_each else 0))
+            parts.append((last, m.end() - width, at, 0))
+        else:
+            parts.append((plain, *m.span(), width if one_each else 0))
+    return _layer(layer, [*parts, (text[at:end], at, end, 1)])
 
 
 def _unescaped(layer: _Layer) -> Iterator[_Layer]:
@@ -115,20 +127,60 @@ def _unescaped(layer: _Layer) -> Iterator[_Layer]:
             yield _unescape(layer, *m.span())
 
 
-def _unpack(data: bytes) -> tuple[bytes, int]:
-    """The bytes, decompressed as often as needed, and how many of the given ones that took; 0 if they are not compressed."""
-    used = 0
-    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
-        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
+def _is_packed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0
+
+
+def _inflate(blocks: Iterable[bytes]) -> Generator[bytes, None, int]:
+    """Unpacks joined compressed parts block by block; returns how many of the given bytes they took."""
+    unpacker, used = None, 0
+    for rest in blocks:
+        while rest:
+            if unpacker is None:
+                if not _is_packed(rest):
+                    return used
+                unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
+            try:
+                out = unpacker.decompress(rest, WINDOW)
+            except zlib.error:
+                return used
+            after = unpacker.unused_data if unpacker.eof else unpacker.unconsumed_tail
+            used, rest = used + len(rest) - len(after), after
+            if out:
+                yield out
+            if unpacker.eof:
+                unpacker = None
+    return used
+
+
+def _packed_length(data: bytes) -> int:
+    """How many bytes at the beginning are compressed; 0 if there is nothing to unpack."""
+    unpacked, found = _inflate([data]), False
+    while True:
         try:
-            smaller = unpacker.decompress(data, UNPACKED_BYTES)
-        except zlib.error:
-            break
-        if not smaller or smaller == data:
+            found = bool(next(unpacked)) or found
+        except StopIteration as end:
+            return end.value if found else 0
+
+
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """The bytes, unpacked as often as needed, in windows that begin before a run that the last one cut off."""
+    blocks: Iterator[bytes] = iter([data])
+    first, known = next(blocks), set()
+    while _is_packed(first) and first not in known:  # a part may unpack to itself
+        known.add(first)
+        inner = _inflate(itertools.chain([first], blocks))
+        if not (begin := next(inner, b"")):
             break
-        used = used or len(data) - len(unpacker.unused_data)
-        data = smaller
-    return data, used
+        first, blocks = begin, inner
+    window = first
+    for block in blocks:
+        if len(window) >= WINDOW:
+            yield window
+            run = max(window.rfind(space) for space in (b" ", b"\n", b"\t"))
+            window = window[max(0, min(run, len(window) - OVERLAP) if run > 0 else len(window) - OVERLAP) & ~1:]
+        window += block
+    yield window
 
 
 def _wrapped(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -163,17 +215,17 @@ def _decoded(layer: _Layer) -> Iterator[_Layer]:
         body = "".join(runs)
         body = body[:len(body) - (len(body) % 4 == 1)]
         packed = base64.b64decode(body + "=" * (-len(body) % 4))
-        data, used = _unpack(packed)
         ends = [n * 3 // 4 for n in itertools.accumulate(map(len, runs))]
-        if used:
+        if used := _packed_length(packed):
             last = min(bisect.bisect_left(ends, used), len(lines) - 1)
-            pieces = [(data, lines[0][0], lines[last][1])]
+            texts = ([(window, lines[0][0], lines[last][1])] for window in _unpacked(packed))
         else:
-            pieces = [(data[a:b], *line) for a, b, line in zip([0, *ends], [*ends[:-1], len(data)], lines)]
-        for encoding in ("utf-8", "utf-16-le", "utf-16-be") if b"\0" in data else ("utf-8",):  # Latin letters in UTF-16 have zero bytes
-            decoder = codecs.getincrementaldecoder(encoding)("replace")
-            yield _layer(layer, [(decoder.decode(part, i == len(pieces)), start, end, 0) for i, (part, start, end) in enumerate(pieces, 1)],
-                         len(lines) > 1)
+            texts = iter([[(packed[a:b], *line) for a, b, line in zip([0, *ends], [*ends[:-1], len(packed)], lines)]])
+        for pieces in texts:
+            for encoding in ("utf-8", "utf-16-le", "utf-16-be") if any(b"\0" in p[0] for p in pieces) else ("utf-8",):  # Latin letters in UTF-16 have zero bytes
+                decoder = codecs.getincrementaldecoder(encoding)("replace")
+                yield _layer(layer, [(decoder.decode(part, i == len(pieces)), start, end, 0) for i, (part, start, end) in enumerate(pieces, 1)],
+                             len(lines) > 1)
 
 
 def _without_pieces(found: set[Span], joined: set[Span]) -> set[Span]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import random
 import re
 import urllib.parse
 
@@ -116,3 +117,43 @@ def test_plain_secrets(spark):
     got = {r.doc_id: r for r in secret_digest(scan_secrets(docs)).collect()}
     assert (got[1].n_assign, got[1].n_access, got[1].n_hex) == (1, 1, 1)
     assert got[2].spans == got[3].spans == ""
+
+
+def _found(text):
+    return {(s.kind, s.start, s.end) for s in hidden_secrets(text)}
+
+
+def test_escapes_nested_without_end_take_one_step():
+    secret = "password=hunter2hunter2"  # made up
+    for depth in (0, 1, 2, 50_000):
+        text = f"a {'%' + '25' * depth}70{secret[1:]} b"
+        assert _found(text) == {("assign", 2, len(text) - 2)}, depth
+    for escape in ("\\" + "u005c" * 9000 + "u0070", "\\" + "x5C" * 9000 + "x70", "%" + "5Cu0025" * 9000 + "70"):
+        assert _found(f"{escape}{secret[1:]}") == {("assign", 0, len(escape) + len(secret) - 1)}
+    twice = urllib.parse.quote(urllib.parse.quote("é " + secret, safe=""), safe="")
+    assert {kind for kind, *_ in _found(twice)} == {"assign"}
+
+
+def test_all_members_and_windows_of_compressed_parts():
+    secret = b"password=hunter2hunter2"  # made up
+    encode = lambda data: base64.b64encode(data).decode()
+    joined = gzip.compress(b"nothing here") + gzip.compress(secret)
+    far = gzip.compress(b"plain words " * 2_500_000 + secret + b" more words" * 2_000_000)  # unpacks to several windows
+    inside = gzip.compress(gzip.compress(b"x") + gzip.compress(secret))
+    for data in (joined, far, inside):
+        text = encode(data)
+        assert _found(f"a {text} b") == {("assign", 2, 2 + len(text))}
+    assert _found(encode(gzip.compress(b"no secret")[:-9])) == set()
+
+
+def test_plain_secrets_equal_a_brute_force_search():
+    rng = random.Random(6)
+    parts = ["password", "Api_Key", "apikey", "token", '"', "'", " ", ":", "=", "abcdefgh", "0123456789abcdef" * 2, "AKIA", "ABCDEF123456", "é", "\n", "_", "x"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 14)))
+        want = []
+        for kind, pattern, group, least in (("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+                                            ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)):
+            flags = re.I | re.A if kind == "assign" else 0
+            want += [Span(*m.span(), kind) for m in re.finditer(pattern, text, flags) if len(m[group]) >= least]
+        assert sorted(plain_secrets(text)) == sorted(want)
