@@ -23,7 +23,7 @@ from shelfwise.catalogue import (
     raw_kept_file_lines,
 )
 from shelfwise.operators import cleaning
-from shelfwise.plans import analytics, assortment, dated, history, model_codes, pricing, promotions, quality, range_sketches, sales
+from shelfwise.plans import analytics, assortment, dated, history, model_codes, pricing, product_cards, promotions, quality, range_sketches, sales
 from shelfwise.plans.pipeline import read_processed, write_processed
 from shelfwise.schema import PROCESSED_COLUMNS
 from shelfwise.session import scratch_path
@@ -277,6 +277,10 @@ def recover_model_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              kept_file_lines(spark, tables_dir, complete_only=True))
 
 
+def near_duplicate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_cards.near_duplicate_products(spark.read.parquet(f"{tables_dir}/product_cards.parquet"))
+
+
 def range_overlap_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summaries of all deliveries, then the overlap of every two markets in the last 90 days."""
     path = scratch_path(spark, "range-sketches")
