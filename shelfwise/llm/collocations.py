@@ -32,7 +32,9 @@ UNKNOWN = "und"
 # Suffixes that one task sorts, about 100 bytes each.
 SUFFIXES_PER_TASK = 4_000_000
 # Distinct suffixes that a task gathers before it passes them on.
-SUMMED_AT_ONCE = 1_000_000
+SUMMED_AT_ONCE = 400_000
+# Bytes of text whose words are handled together; each takes about 20 bytes of memory.
+TEXT_AT_ONCE = 1 << 20
 # Bits that say which word pairs are frequent: 8 MB.  Fewer let more rare pairs pass, which costs time but changes no result.
 PAIR_BITS = 26
 _BITMAP = 1 << 15  # bits in one of Spark's bitmaps
@@ -64,7 +66,7 @@ class _Places:
 
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of each language's words (with their text), of word pairs (by hash) and of all words (neither)."""
-    for batch in text_chunks(batches):
+    for batch in text_chunks(batches, limit=2 * TEXT_AT_ONCE):
         places = _Places(batch)
         _, first, n = np.unique(mix(places.hashes ^ places.seed), return_index=True, return_counts=True)
         pairs, n_pairs = np.unique(places.pairs[places.goes_on], return_counts=True)
@@ -161,7 +163,7 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, lang_col:
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = _Sums()
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, limit=TEXT_AT_ONCE):
             places = _Places(batch)
             bit = (places.pairs >> np.uint64(64 - pair_bits)).astype(np.int64)
             often = places.goes_on & (frequent[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
