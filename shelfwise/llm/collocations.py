@@ -11,6 +11,7 @@ corpus are known from a first pass over the texts and never dealt out.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +32,8 @@ _IS_BREAK = np.isin(np.arange(256), np.frombuffer(BREAKS, np.uint8))
 UNKNOWN = "und"
 # Suffixes that one task sorts, about 100 bytes each.
 SUFFIXES_PER_TASK = 4_000_000
-# Distinct suffixes that a task gathers before it passes them on.
-SUMMED_AT_ONCE = 400_000
+# Distinct words, pairs or suffixes that a task gathers before it passes them on.
+SUMMED_AT_ONCE = 1_000_000
 # Bytes of text whose words are handled together; each takes about 20 bytes of memory.
 TEXT_AT_ONCE = 1 << 20
 # Bits that say which word pairs are frequent: 8 MB.  Fewer let more rare pairs pass, which costs time but changes no result.
@@ -64,19 +65,49 @@ class _Places:
         return b" ".join(self.data[self.starts[i]:end].rstrip(_SEPARATORS).lower().split()).decode()
 
 
+class _Sums:
+    """Sums of numbers by 64-bit key, some with texts, of everything a task has seen since they were last taken."""
+
+    def __init__(self):
+        self.parts: list[tuple] = []
+        self.size = 0
+
+    def add(self, keys: np.ndarray, n: np.ndarray, *columns: pa.Array) -> None:
+        self.parts.append((keys, n, columns))
+        self.size += len(keys)
+
+    def take(self) -> tuple[np.ndarray, list[pa.Array], np.ndarray]:
+        """The distinct keys, their texts and their sums."""
+        keys, n = (np.concatenate([p[k] for p in self.parts]) for k in (0, 1))
+        keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
+        columns = [pa.concat_arrays(c).take(pa.array(first)) for c in zip(*(p[2] for p in self.parts))]
+        self.parts, self.size = [], 0
+        return keys, columns, np.bincount(which, n, len(first)).astype(np.int64)
+
+
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of each language's words (with their text), of word pairs (by hash) and of all words (neither)."""
-    for batch in text_chunks(batches, limit=2 * TEXT_AT_ONCE):
+    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("pair", pa.int64()), ("n", pa.int64())])
+    words, pairs, totals = _Sums(), _Sums(), Counter()
+
+    def summed() -> Iterator[pa.RecordBatch]:
+        if words.size:
+            _, (langs, texts), n = words.take()
+            yield pa.record_batch([langs, texts, pa.nulls(len(n), pa.int64()), pa.array(n)], schema=schema)
+        if pairs.size:
+            keys, _, n = pairs.take()
+            yield pa.record_batch([pa.nulls(len(n), pa.string()), pa.nulls(len(n), pa.string()), pa.array(keys.view(np.int64)), pa.array(n)], schema=schema)
+
+    for batch in text_chunks(batches, limit=TEXT_AT_ONCE):
         places = _Places(batch)
-        _, first, n = np.unique(mix(places.hashes ^ places.seed), return_index=True, return_counts=True)
-        pairs, n_pairs = np.unique(places.pairs[places.goes_on], return_counts=True)
-        totals = np.bincount(places.lang, minlength=len(places.langs))
-        used = np.flatnonzero(totals)
-        langs = [places.langs[i] for i in places.lang[first]] + [places.langs[i] for i in used] + [None] * len(pairs)
-        texts = [places.text(i) for i in first] + [None] * (len(used) + len(pairs))
-        keys = pa.array(np.append(np.zeros(len(first) + len(used), np.int64), pairs.view(np.int64)), mask=np.arange(len(langs)) < len(first) + len(used))
-        yield pa.record_batch([pa.array(langs, pa.string()), pa.array(texts, pa.string()), keys, pa.array(np.concatenate([n, totals[used], n_pairs]).astype(np.int64))],
-                              names=["lang", "phrase", "pair", "n"])
+        keys, first, n = np.unique(mix(places.hashes ^ places.seed), return_index=True, return_counts=True)
+        words.add(keys, n, pa.array([places.langs[i] for i in places.lang[first]], pa.string()), pa.array([places.text(i) for i in first], pa.string()))
+        pairs.add(*np.unique(places.pairs[places.goes_on], return_counts=True))
+        totals.update(dict(zip(places.langs, np.bincount(places.lang, minlength=len(places.langs)).tolist())))
+        if words.size + pairs.size > SUMMED_AT_ONCE:
+            yield from summed()
+    yield from summed()
+    yield pa.RecordBatch.from_pylist([{"lang": lang, "n": n} for lang, n in totals.items() if n], schema)
 
 
 def _bits(pairs: DataFrame, bits: int) -> np.ndarray:
@@ -127,25 +158,6 @@ def _edge(langs: np.ndarray, phrases: pa.Array) -> np.ndarray:
     return out
 
 
-class _Sums:
-    """Sums of numbers by 64-bit key, each with a text, of everything a task has seen since they were last taken."""
-
-    def __init__(self):
-        self.parts: list[tuple] = []
-        self.size = 0
-
-    def add(self, keys: np.ndarray, n: np.ndarray, *columns: pa.Array) -> None:
-        self.parts.append((keys, n, columns))
-        self.size += len(keys)
-
-    def take(self) -> list[pa.Array]:
-        keys, n = (np.concatenate([p[k] for p in self.parts]) for k in (0, 1))
-        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        columns = [pa.concat_arrays(c).take(pa.array(first)) for c in zip(*(p[2] for p in self.parts))]
-        self.parts, self.size = [], 0
-        return [*columns, pa.array(np.bincount(which, n, len(first)).astype(np.int64))]
-
-
 def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, lang_col: str = "lang", text_col: str = "text",
                   suffixes_per_task: int = SUFFIXES_PER_TASK, pair_bits: int = PAIR_BITS) -> DataFrame:
     """Columns lang, phrase, words, n: each language's phrases of up to ``longest`` words with ``least`` places.
@@ -156,11 +168,17 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, lang_col:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-    known = (rows.mapInArrow(_beginnings, "lang string, phrase string, pair long, n long").groupBy("lang", "phrase", "pair").agg(F.sum("n").alias("n"))
+    # The tasks have summed what they saw; summing it again before the shuffle would only take memory.
+    known = (rows.mapInArrow(_beginnings, "lang string, phrase string, pair long, n long").repartition("lang", "phrase", "pair")
+             .groupBy("lang", "phrase", "pair").agg(F.sum("n").alias("n"))
              .where((F.col("n") >= least) | F.col("phrase").isNull() & F.col("pair").isNull()).checkpoint())
     pairs = known.where("pair is not null")
     frequent = _bits(pairs, pair_bits)
 
+    def summed(sums: _Sums) -> pa.RecordBatch:
+        _, columns, n = sums.take()
+        return pa.record_batch([*columns, pa.array(n)], names=["lang", "phrase", "n"])
+
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = _Sums()
         for batch in text_chunks(batches, limit=TEXT_AT_ONCE):
@@ -179,9 +197,9 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, lang_col:
             sums.add(key, n, pa.array([places.langs[i] for i in places.lang[at[first]]], pa.string()),
                      pa.array([places.text(i, k) for i, k in zip(at[first], length[first])], pa.string()))
             if sums.size > SUMMED_AT_ONCE:
-                yield pa.record_batch(sums.take(), names=["lang", "phrase", "n"])
+                yield summed(sums)
         if sums.size:
-            yield pa.record_batch(sums.take(), names=["lang", "phrase", "n"])
+            yield summed(sums)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = [b for b in batches if b.num_rows]
