@@ -110,16 +110,17 @@ def mix_sources(docs: DataFrame, max_passes: float = 1.5, target_entropy: float
     last = {r.source: r.last for r in inside.withColumn("before", before).where("before < needed")
             .groupBy("source").agg(F.max("place").alias("last")).collect()}
 
+    own_plan = "_".join(["mix_plan", *docs.columns])  # no column of the input has this name
     table = spark.createDataFrame([(source, full, last.get(source), reads, weight) for source, (full, _, reads, weight) in plan.items()],
-                                  f"key {key}, full int, last long, reads double, weight double").select(F.struct("*").alias("mix_plan"))
+                                  f"key {key}, full int, last long, reads double, weight double").select(F.struct("*").alias(own_plan))
     if len(plan) <= BROADCAST_SOURCES:  # else Spark joins by shuffling
         table = F.broadcast(table)
-    got = lambda name: F.col(f"mix_plan.{name}")
+    got = lambda name: F.col(f"{own_plan}.{name}")
     readings = F.sequence(F.lit(1), got("full") + F.when(order <= got("last"), 1).otherwise(0))
     full_pass = F.xxhash64(F.col(id_col), F.lit(seed), F.col("reading"))
     place = unit(F.when(F.col("reading") > got("full"), order).otherwise(full_pass))
-    own = [c for c in docs.columns if c not in ("reading", "mix_position", "mix_words", "mix_weight", "mix_plan")]
+    own = [c for c in docs.columns if c not in ("reading", "mix_position", "mix_words", "mix_weight")]
     return (docs.select(*own).join(table, F.col(source_col).eqNullSafe(got("key")))
-            .select(*own, "mix_plan", F.explode(readings).alias("reading"))
+            .select(*own, own_plan, F.explode(readings).alias("reading"))
             .select(*own, "reading", ((F.col("reading") - 1 + place) / got("reads")).alias("mix_position"),
                     words.alias("mix_words"), got("weight").alias("mix_weight")))

@@ -71,6 +71,8 @@ def test_mixing(spark):
     total = sum(r.n for r in got)
     assert sum(r.docs for r in got) == 3001
     assert all(abs(r.n / total - r.w) < 0.01 for r in got)
+    clashing = mix_sources(docs.withColumn("mix_plan", F.lit("kept")), max_passes=1.5)
+    assert {r.mix_plan for r in clashing.collect()} == {"kept"}
     assert mix_sources(docs.limit(0)).count() == 0
 
 
