@@ -85,11 +85,11 @@ def complete(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
     return df.dropna(how="any", subset=list(required))
 
 
-def cleaned_rows(lines: DataFrame, classified: DataFrame) -> DataFrame:
-    """Complete rows of kept files in cleaned-stage columns, repeats not yet removed."""
+def cleaned_rows(lines: DataFrame, classified: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Complete rows of kept files in cleaned-stage columns and ``also``, repeats not yet removed."""
     kept = map_missing_tokens(lines_of_kept_files(lines, classified))
     tagged = kept.withColumn("country_code", market_from_file_name(F.col("file_name")))
-    return complete(tagged).select(*CLEANED_COLUMNS)
+    return complete(tagged).select(*CLEANED_COLUMNS, *also)
 
 
 def clean_catalogue(lines: DataFrame, classified: DataFrame) -> DataFrame:

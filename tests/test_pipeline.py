@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.plans import pipeline, pricing
+from shelfwise.plans import arrivals, pipeline, pricing
 from shelfwise.sources.stages import MissingStageError, stage_complete
 
 H = "product_name,model_number,price_local,sale_price_local,size_label"
@@ -115,10 +115,10 @@ def test_incremental_ingest_equals_full_ingest(spark, tmp_path):
     root = str(tmp_path / "arriving")
     stage = str(tmp_path / "stage" / "cleaned")
     _write(root, "d1", DROP_1)
-    first = pipeline.incremental_drop_ingest(spark, os.path.join(root, "drops"), stage).count()
+    first = arrivals.take_in_files(spark, os.path.join(root, "drops"), stage).count()
     _write(root, "d2", DROP_2)
-    both = pipeline.incremental_drop_ingest(spark, os.path.join(root, "drops"), stage)
-    again = pipeline.incremental_drop_ingest(spark, os.path.join(root, "drops"), stage)
+    both = arrivals.take_in_files(spark, os.path.join(root, "drops"), stage)
+    again = arrivals.take_in_files(spark, os.path.join(root, "drops"), stage)
     full = pipeline.ingest_market_files(spark, root, str(tmp_path / "full" / "cleaned"), "drops/*")
     assert first == 6
     assert sorted(map(tuple, both.collect())) == sorted(map(tuple, full.collect()))
@@ -129,17 +129,51 @@ def test_incremental_ingest_repeated_after_a_stop(spark, tmp_path):
     root = str(tmp_path / "arriving")
     stage = str(tmp_path / "stage" / "cleaned")
     _write(root, "d1", DROP_1)
-    pipeline.incremental_drop_ingest(spark, os.path.join(root, "drops"), stage)
+    arrivals.take_in_files(spark, os.path.join(root, "drops"), stage)
     recorded = spark.read.parquet(stage + "_files")
     before = spark.createDataFrame(recorded.collect(), recorded.schema)
     _write(root, "d2", DROP_2)
-    pipeline.incremental_drop_ingest(spark, os.path.join(root, "drops"), stage)
+    arrivals.take_in_files(spark, os.path.join(root, "drops"), stage)
     # The run stopped after appending d2 but before recording it: the record only lists the files of d1.
     before.write.mode("overwrite").parquet(stage + "_files")
-    rerun = pipeline.incremental_drop_ingest(spark, os.path.join(root, "drops"), stage)
+    rerun = arrivals.take_in_files(spark, os.path.join(root, "drops"), stage)
     assert rerun.count() == rerun.distinct().count() == 10
     _write(root, "d1", {"Shop_JP.csv": f"{H}\nRunner,A,¥15000,,9\n"})  # arrives late in a known folder
-    assert pipeline.incremental_drop_ingest(spark, os.path.join(root, "drops"), stage).count() == 11
+    assert arrivals.take_in_files(spark, os.path.join(root, "drops"), stage).count() == 11
+
+
+def test_files_sent_again(spark, tmp_path):
+    root, stage = str(tmp_path / "arriving"), str(tmp_path / "stage" / "cleaned")
+    head = "product_name,model_number,price_local,captured_at"
+    line = lambda model, day: f"Runner,{model},$1,2026-01-{day:02} 08:00:00.000000"
+    text = lambda *lines: "\n".join([head, *lines]) + "\n"
+
+    def take_in():
+        got = sorted((r.country_code, r.model_number, r.captured_at[8:10]) for r in arrivals.take_in_files(spark, os.path.join(root, "drops"), stage).collect())
+        full = pipeline.ingest_market_files(spark, root, str(tmp_path / uuid.uuid4().hex), "drops/*")
+        assert got == sorted((r.country_code, r.model_number, r.captured_at[8:10]) for r in full.collect())
+        return got
+
+    _write(root, "d1", {"Shop_US.csv": text(line("A", 1), line("B", 1), line("B", 1), line("C", 2)), "Shop_GB.csv": text(line("A", 3))})
+    _write(root, "d2", {"Shop_US.csv": text(line("B", 1), line("D", 9))})
+    assert len(take_in()) == 5
+    table = arrivals.cleaned_table(spark, stage)
+    before = table._current()
+    _write(root, "d1", {"Shop_US.csv": text(line("E", 1))})  # A and C go, B stays in d2
+    assert take_in() == [("Shop_GB", "A", "03"), ("Shop_US", "B", "01"), ("Shop_US", "D", "09"), ("Shop_US", "E", "01")]
+    changed = {b for b, now in table._current().items() if before.get(b) != now}
+    assert 1 <= len(changed) <= 2 < len(before)
+    commits = table._current()
+    assert len(take_in()) == 4 and table._current() == commits
+    # Stopped after merging a new file and before recording it; then the file is sent again.
+    record = spark.read.parquet(stage + "_files")
+    kept = spark.createDataFrame(record.where("done").collect(), record.schema)
+    _write(root, "d3", {"Shop_FR.csv": text(line("F", 5))})
+    assert len(take_in()) == 5
+    started = spark.createDataFrame(spark.read.parquet(stage + "_files").where("not done and path like '%FR%'").collect(), record.schema)
+    kept.union(started).write.mode("overwrite").parquet(stage + "_files")
+    _write(root, "d3", {"Shop_FR.csv": "product_name\nG G\n"})  # now rejected as a whole
+    assert len(take_in()) == 4
 
 
 def test_publish_prunes_partitions_and_pushes_model_filter(spark, delivered, rates, tmp_path):
