@@ -277,6 +277,14 @@ def recover_model_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              kept_file_lines(spark, tables_dir, complete_only=True))
 
 
+def range_gap_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return assortment.range_gap_candidates(kept_lines_from_tables(spark, tables_dir))
+
+
+def product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return assortment.product_master(kept_file_lines(spark, tables_dir, complete_only=True))
+
+
 def near_duplicate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_cards.near_duplicate_products(spark.read.parquet(f"{tables_dir}/product_cards.parquet"))
 
@@ -308,6 +316,23 @@ def price_elasticity_of_sales(spark: SparkSession, tables_dir: str) -> DataFrame
     return sales.price_elasticity_of_sales(spark.read.parquet(f"{tables_dir}/unit_sales.parquet"))
 
 
+def charged_price_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.charged_price_check(kept_lines_from_tables(spark, tables_dir), spark.read.parquet(f"{tables_dir}/unit_sales.parquet"))
+
+
+def dollar_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sold, rates = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("unit_sales", "fx_rates_daily"))
+    return sales.dollar_sales_report(kept_lines_from_tables(spark, tables_dir), sold, rates)
+
+
+def sales_weighted_price_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.sales_weighted_price_level(_rows_view(spark, tables_dir), spark.read.parquet(f"{tables_dir}/unit_sales.parquet"))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.demand_forecast(spark.read.parquet(f"{tables_dir}/unit_sales.parquet"))
+
+
 def market_currency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     rates = spark.read.parquet(f"{tables_dir}/fx_rates_daily.parquet")
     return dated.market_currency_check(kept_lines_from_tables(spark, tables_dir), rates)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.exact import half_up_ratio
 from shelfwise.operators.grains import market_models
-from shelfwise.operators.market_sets import pair_shared_counts
+from shelfwise.operators.graph import materialize
+from shelfwise.operators.market_sets import market_codes, pair_shared_counts
 
 
 def assortment_size(df: DataFrame) -> DataFrame:
@@ -187,16 +188,20 @@ def processed_preview(df: DataFrame, n: int = 10) -> DataFrame:
     return df.select(*cols).orderBy(*[F.asc_nulls_first(c) for c in cols]).limit(n)
 
 
+def model_code(model_number: Column) -> Column:
+    """A model number without outer white space and with ASCII letters in upper case."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    return F.translate(F.regexp_replace(model_number, r"\A[\s\p{Z}]+|[\s\p{Z}]+\z", ""), letters, letters.upper())
+
+
 def model_code_variants(lines: DataFrame) -> DataFrame:
     """Model numbers that differ only in the case of ASCII letters or in outer white space.
 
     ``false_exclusives`` counts the spellings that one market alone uses while
     the code itself is sold in several, which reports would call exclusive.
     """
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    trimmed = F.regexp_replace("model_number", r"\A[\s\p{Z}]+|[\s\p{Z}]+\z", "")
     by_text = (
-        lines.groupBy(F.translate(trimmed, letters, letters.upper()).alias("model_code"), "model_number")
+        lines.groupBy(model_code(F.col("model_number")).alias("model_code"), "model_number")
         .agg(F.collect_set("country_code").alias("_markets"))
     )
     markets = F.size(F.array_distinct(F.flatten(F.collect_list("_markets")))).cast("long")
@@ -208,3 +213,56 @@ def model_code_variants(lines: DataFrame) -> DataFrame:
         .select("model_code", "spellings", "markets",
                 F.when(F.col("markets") > 1, F.col("_single")).otherwise(F.lit(0)).alias("false_exclusives"))
     )
+
+
+def range_gap_candidates(lines: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` models missing from each market's range that the markets most like it list.
+
+    Two markets are as alike as the share of their models that both list.  A
+    missing model scores the likeness of the markets that list it, as a share of
+    the likeness of all other markets.  Each model is scored for all markets at
+    once, so rows never multiply by pairs of markets; only the table of
+    likenesses, markets by markets, reaches the Spark driver.
+    """
+    ranges = materialize(lines.select("country_code", model_code(F.col("model_number")).alias("model_number")).distinct())
+    codes = market_codes(ranges)
+    if not codes:
+        return lines.sparkSession.createDataFrame([], "country_code string, position int, model_code string, score double, markets_listing long")
+    shared = {(r.market_a, r.market_b): r.shared_models for r in pair_shared_counts(ranges).collect()}
+    likeness = {(a, b): n / (shared[a, a] + shared[b, b] - n) for (a, b), n in shared.items() if a != b}
+    total = {a: sum(likeness[a, b] for b in codes if b != a) or 1.0 for a in codes}
+    shares = lines.sparkSession.createDataFrame(
+        [(b, [0.0 if a == b else likeness[a, b] / total[a] for a in codes]) for b in codes], "country_code string, shares array<double>")
+    scored = ranges.join(shares, "country_code").groupBy("model_number").agg(
+        F.collect_set("country_code").alias("listed_in"),
+        F.array(*[F.struct(F.lit(a).alias("country_code"), F.round(F.sum(F.col("shares")[i]), 6).alias("score")) for i, a in enumerate(codes)]).alias("scores"))
+    best = Window.partitionBy("country_code").orderBy(F.desc("score"), "model_code")
+    return (
+        scored.select(F.col("model_number").alias("model_code"), "listed_in", F.explode("scores").alias("s"))
+        .where("s.score > 0 and not array_contains(listed_in, s.country_code)")
+        .select("s.country_code", "model_code", "s.score", F.size("listed_in").cast("long").alias("markets_listing"))
+        .withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+        .select("country_code", "position", "model_code", "score", "markets_listing")
+    )
+
+
+def product_master(lines: DataFrame) -> DataFrame:
+    """One record per model from all markets' lines: usual texts, and all sizes, barcodes and markets.
+
+    The usual name, category, colour and description are those on most lines, the
+    smallest of several.  Equal texts are counted before they meet in their
+    model, so a model with very many lines is spread over tasks.
+    """
+    usual = ("product_name", "category", "color", "description")
+    trimmed = lambda c: F.regexp_replace(c, r"\A[\s\p{Z}]+|[\s\p{Z}]+\z", "")
+    coded = lines.withColumn("model_code", model_code(F.col("model_number")))
+    texts = (
+        coded.select("model_code", F.explode(F.array(*[F.struct(F.lit(c).alias("field"), trimmed(c).alias("text")) for c in usual])).alias("_t"))
+        .where("_t.text is not null").groupBy("model_code", "_t").agg(F.count("*").alias("_n"))
+        .groupBy("model_code").agg(*[
+            F.min(F.when(F.col("_t.field") == c, F.struct(-F.col("_n"), F.col("_t.text").alias("text"))))["text"].alias(c) for c in usual])
+    )
+    every = lambda c, name: F.array_sort(F.collect_set(c)).alias(name)
+    sets = coded.groupBy("model_code").agg(
+        every("size_label", "sizes"), every("gtin", "barcodes"), every("country_code", "markets"), F.count("*").alias("lines"))
+    return sets.join(texts, "model_code").select("model_code", *usual, "sizes", "barcodes", "markets", "lines")

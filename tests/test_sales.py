@@ -40,6 +40,47 @@ def test_elasticity_equals_a_dense_fit(spark):
     assert got == {"US": (48, 6, pytest.approx(slope, rel=1e-9)), "FR": (1, 1, None)}
 
 
+def test_charged_prices(spark):
+    shown = [("US", "A", "$100.00", None, 3), ("US", "A", "$90.00", "80", 3), ("US", "A", "$50.00", None, 8), ("FR", "A", "62,99 €", None, 3), ("US", "A", "ask", None, 9)]
+    lines = spark.createDataFrame([(c, m, p, s, datetime(2026, 1, d, 12)) for c, m, p, s, d in shown],
+                                  "country_code string, model_number string, price_local string, sale_price_local string, captured_at timestamp")
+    sold = [(1, 2, "US", 2, 160.0), (1, 3, "US", 2, 163.0), (1, 7, "US", 1, 70.0), (1, 9, "US", 1, 80.0), (1, 9, "US", -1, 50.0), (1, 9, "US", 1, None), (2, 5, "FR", 1, 62.99), (3, 1, "US", 1, 1.0)]
+    sold = spark.createDataFrame([(i, o, date(2026, 1, d), c, "A", n, r, None) for i, (o, d, c, n, r) in enumerate(sold)], SALES)
+    got = sorted(map(tuple, sales.charged_price_check(lines, sold).collect()))
+    assert got == [(1, "US", 3, 1, 1, 313.0, 290.0), (2, "FR", 1, 0, 0, 62.99, 62.99)]
+
+
+def test_dollar_sales_with_subtotals(spark):
+    sold = [("US", "A", 3, 2, 10.0), ("US", "B", 33, 1, None), ("FR", "A", 3, 5, 8.0), ("FR", "C", 1, 1, 8.0)]
+    sold = spark.createDataFrame([(i, 1, date(2026, 1, 1) + timedelta(days=d - 1), c, m, n, r, None) for i, (c, m, d, n, r) in enumerate(sold)], SALES)
+    lines = spark.createDataFrame([("A", "Shoes"), ("A", "Hats"), ("B", "Hats"), ("B", None), ("B", None), ("D", "Hats")], "model_number string, category string")
+    rates = spark.createDataFrame([("US", date(2025, 1, 1), 1.0), ("FR", date(2026, 1, 2), 0.8), ("FR", date(2026, 1, 4), 9.0)], "country_code string, rate_date date, units_per_usd double")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in sales.dollar_sales_report(lines, sold, rates).collect()}
+    january = date(2026, 1, 1)
+    assert got[None, None, None] == (9, 20.0, 2) and got["FR", None, None] == (6, 10.0, 1) and got[None, "Hats", january] == (7, 20.0, 0)
+    assert got["US", "Hats", date(2026, 2, 1)] == (1, None, 1) and got["FR", "Unknown", january] == (1, None, 1)
+
+
+def test_forecast_from_fading_weeks(spark):
+    rows = [("US", "A", 1, 8), ("US", "A", 14, 4), ("US", "B", 8, -5), ("FR", "A", 3, 6)]
+    sold = spark.createDataFrame([(i, 1, date(2026, 1, d), c, m, n, None, None) for i, (c, m, d, n) in enumerate(rows)], SALES)
+    got = {(r.country_code, r.model_number, r.week_start.day): r.expected_units for r in sales.demand_forecast(sold, fading=0.5).collect()}
+    want = {("US", "A"): (4 + 8 * 0.5) / 1.5, ("US", "B"): 0.0, ("FR", "A"): 6 * 0.5 / 1.5}
+    assert got == {(*key, day): pytest.approx(units) for key, units in want.items() for day in (15, 22, 29, 5)}
+    assert sales.demand_forecast(sold.limit(0)).count() == 0
+
+
+def test_forecast_beats_repeating_the_last_four_weeks(spark, data_dir):
+    sold = spark.read.parquet(f"{data_dir}/sf0.01/unit_sales.parquet").toPandas()
+    cut = sold.sold_on.max() - timedelta(days=27)
+    before = sold[sold.sold_on < cut]
+    keys = ["country_code", "model_number"]
+    forecast = sales.demand_forecast(spark.read.parquet(f"{data_dir}/sf0.01/unit_sales.parquet").where(f"sold_on < '{cut}'")).toPandas().groupby(keys).expected_units.sum()
+    total = lambda rows: rows.groupby(keys).units_sold.sum().reindex(forecast.index, fill_value=0)
+    really, repeated = total(sold[sold.sold_on >= cut]), total(before[before.sold_on >= cut - timedelta(days=28)])
+    assert (forecast - really).abs().sum() <= 0.98 * (repeated - really).abs().sum()
+
+
 def test_latest_earlier_row_also_across_slices(spark):
     rng = random.Random(8)
     right = [(rng.choice("aab"), rng.randint(0, 300), rng.random()) for _ in range(400)] + [("c", None, 1.0), (None, 5, 1.0)]
