@@ -1,9 +1,10 @@
 """Find licence notices in texts.
 
 Licence phrases and longer notices are kept in a positional index of their words.
-A text is looked up by the words that are rarest in the corpus: where one occurs,
-its position says where the phrase or notice would begin, and the other words are
-compared there.  A notice may differ in some words, but its key phrase must stand.
+Each notice is filed under the word of its key phrase that is rarest in the corpus.
+Where a text has such a word, its position says where the notice would begin, and the
+other words are compared there.  A notice may differ in some words, but its key phrase
+must stand.
 """
 
 from __future__ import annotations
@@ -55,45 +56,77 @@ NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
            "associated documentation files", "permission is hereby granted free of charge"),
 )
-LOOKUP_WORDS = 3  # rarest words of a notice that can lead to it
 LEAST_SCORE = 0.7
+BLOCK = 4096  # places compared at a time
 
 
-class _Entry(NamedTuple):
-    number: int
+class _Index(NamedTuple):
+    """All notices' words one after another, and where their rarest words lead to, sorted by word."""
+
     words: np.ndarray
-    key: slice
-    weights: np.ndarray
-    lookup: list[int]
+    weights: np.ndarray  # each word's share in its notice's rarity
+    in_key: np.ndarray
+    starts: np.ndarray  # where each notice begins in ``words``, and the end
+    lookup: np.ndarray  # the rarest words of all notices, sorted
+    notice: np.ndarray  # for each of them, its notice
+    place: np.ndarray  # and its place there
 
 
-def _index(notices: tuple[Notice, ...], rarity: dict[int, float]) -> list[_Entry]:
-    out = []
+def _index(notices: tuple[Notice, ...], rarity: dict[int, float]) -> _Index:
+    words, weights, in_key, entries = [], [], [], []
     for number, notice in enumerate(notices):
-        words, key = _hashes(notice.text), _hashes(notice.key)
-        begin = next((i for i in range(len(words) - len(key) + 1) if (words[i:i + len(key)] == key).all()), None)
+        own, key = _hashes(notice.text), _hashes(notice.key)
+        begin = next((i for i in range(len(own) - len(key) + 1) if (own[i:i + len(key)] == key).all()), None)
         if begin is None or not len(key):
             raise ValueError(f"the key phrase of {notice.label!r} is not part of its text")
-        weights = np.array([rarity[w] for w in words.tolist()])
-        inside = range(begin, begin + len(key)) if len(key) == len(words) else range(len(words))
-        lookup = sorted(inside, key=lambda i: -weights[i])[:1 if len(key) == len(words) else LOOKUP_WORDS]
-        out.append(_Entry(number, words, slice(begin, begin + len(key)), weights / weights.sum(), lookup))
-    return out
+        rare = np.array([rarity[w] for w in own.tolist()])
+        # The key phrase must stand, so its rarest word finds every place that counts.
+        place = begin + int(rare[begin:begin + len(key)].argmax())
+        entries.append((own[place], number, place))
+        words.append(own)
+        weights.append(rare / rare.sum())
+        in_key.append((np.arange(len(own)) >= begin) & (np.arange(len(own)) < begin + len(key)))
+    lookup, notice, place = (np.array(x) for x in zip(*sorted(entries)))
+    starts = np.cumsum([0, *map(len, words)])
+    return _Index(*map(np.concatenate, (words, weights, in_key)), starts, lookup.astype(np.uint64), notice, place)
 
 
 def _hashes(text: str) -> np.ndarray:
     return find_words(pa.array([text]), ALPHANUMERIC).hashes
 
 
-def _places(hashes: np.ndarray, text_of: np.ndarray, entry: _Entry) -> tuple[np.ndarray, np.ndarray]:
-    """Where the notice begins, and the share of its words (weighted by rarity) that stand there."""
-    begins = np.unique(np.concatenate([np.flatnonzero(hashes == entry.words[i]) - i for i in entry.lookup]))
-    begins = begins[(begins >= 0) & (begins + len(entry.words) <= len(hashes))]
-    begins = begins[text_of[begins] == text_of[begins + len(entry.words) - 1]]
-    same = hashes[begins[:, None] + np.arange(len(entry.words))] == entry.words
-    score = same @ entry.weights
-    found = same[:, entry.key].all(axis=1) & (score >= LEAST_SCORE)
-    return begins[found], np.minimum(score[found], 1.0)
+def _spread(low: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from ``low[i]`` on, ``counts[i]`` of them, for every i in turn."""
+    return np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def _places(hashes: np.ndarray, ends: np.ndarray, text_of: np.ndarray, index: _Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Notices found in the words of some texts: their numbers, first words, and the rarity-weighted share of words that stand.
+
+    Each word is looked up once among the notices' rarest ones.  A hit tells where
+    the notice would begin; only those whose key phrase stands there are compared
+    word by word, in blocks.
+    """
+    low, high = (np.searchsorted(index.lookup, hashes, side) for side in ("left", "right"))
+    hits = np.flatnonzero(high > low)
+    counts = (high - low)[hits]
+    entry, at = _spread(low[hits], counts), np.repeat(hits, counts)
+    number, begins = index.notice[entry], at - index.place[entry]
+    sizes = np.diff(index.starts)[number]
+    first = np.concatenate([[0], ends[:-1]])
+    fits = (begins >= first[text_of[at]]) & (begins + sizes <= ends[text_of[at]])
+    number, begins, sizes = number[fits], begins[fits], sizes[fits]
+    found, scores = [np.zeros(0, bool)], [np.zeros(0)]
+    for i in range(0, len(number), BLOCK):
+        own, count = number[i:i + BLOCK], sizes[i:i + BLOCK]
+        word = _spread(index.starts[own], count)
+        same = index.words[word] == hashes[_spread(begins[i:i + BLOCK], count)]
+        from_ = np.cumsum(count) - count
+        score = np.add.reduceat(same * index.weights[word], from_)
+        found.append(np.logical_and.reduceat(same | ~index.in_key[word], from_) & (score >= LEAST_SCORE))
+        scores.append(np.minimum(score, 1.0))
+    found = np.concatenate(found)
+    return number[found], begins[found], np.concatenate(scores)[found]
 
 
 def word_rarity(docs: DataFrame, words: set[int], text_col: str = "text") -> dict[int, float]:
@@ -135,13 +168,7 @@ def scan_licenses(docs: DataFrame, phrases: tuple[Notice, ...] = PHRASES, notice
         for batch in text_chunks(batches):
             words = find_words(batch.column("text"), ALPHANUMERIC)
             text_of = np.repeat(np.arange(batch.num_rows), np.diff(words.at))
-            number, begins, score = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
-            for entry in index if len(words.hashes) else ():
-                at, own = _places(words.hashes, text_of, entry)
-                number.append(np.full(len(at), entry.number))
-                begins.append(at)
-                score.append(own)
-            number, begins, score = map(np.concatenate, (number, begins, score))
+            number, begins, score = _places(words.hashes, words.at[1:], text_of, index)
             order = np.lexsort((number, begins))
             number, begins, score = number[order], begins[order], score[order]
             matches = pa.StructArray.from_arrays(

@@ -3,14 +3,15 @@
 Two kinds of rules decide.  Site rules name a host and a path prefix; the longest
 that fits wins.  Where none fits, pattern rules decide: regular expressions over
 the whole address, each stored under its rarest literal token, so that an address
-runs only the expressions whose token it contains.
+runs only the expressions whose token it contains.  Both are tables and are looked up
+by joins, so lists may hold as many rules as published block lists do.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -64,27 +65,41 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)\A.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _site_rule(host: Column, path: Column, rules: tuple[SiteRule, ...]) -> Column:
-    """The longest site rule that fits, as struct(rule, verdict); null if none does."""
-    longest_first = sorted(rules, key=lambda r: -len(r.host + r.path))
-    fits = [F.when(((host == r.host) | host.endswith(f".{r.host}")) & path.startswith(r.path),
-                   F.struct(F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict")))
-            for r in longest_first]
-    return F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule:string,verdict:string>")
+def rule_table(spark: SparkSession, rules: tuple[SiteRule, ...] | tuple[PatternRule, ...], schema: str) -> DataFrame:
+    """A short list of rules as a table held in the plan."""
+    rows = [F.struct(*[F.array(*map(F.lit, v)) if isinstance(v, tuple) else F.lit(v) for v in rule]) for rule in rules]
+    return spark.range(1).select(F.inline(F.array(*rows).cast(f"array<struct<{schema}>>")))
 
 
-def _pattern_verdicts(urls: DataFrame, rules: tuple[PatternRule, ...]) -> DataFrame:
+def _with_site_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Adds ``site``, the longest site rule that fits host and path, as struct(length, rule, verdict); null if none does.
+
+    There is one join for each number of labels that rules' hosts have, with the
+    host's last labels; a host's rules lie together in one row, so rows of
+    ``urls`` never multiply.
+    """
+    labels = F.size(F.split("host", r"\."))
+    by_host = rules.groupBy(F.col("host").alias("_host"), labels.alias("_labels")).agg(
+        F.collect_set(F.struct("path", F.struct(F.length(F.concat("host", "path")).alias("length"), F.concat("host", "path").alias("rule"), "verdict").alias("site"))).alias("_rules"))
+    fitting = []
+    for n in sorted(r[0] for r in rules.select(labels).distinct().collect()):  # host names have at most 127 labels
+        own = by_host.where(F.col("_labels") == n).select(F.col("_host").alias(f"_host{n}"), F.col("_rules").alias(f"_rules{n}"))
+        urls = urls.join(own, F.substring_index("host", ".", -n) == F.col(f"_host{n}"), "left")
+        fits = F.filter(f"_rules{n}", lambda r: F.startswith(F.col("path"), r["path"]))
+        fitting.append(F.array_max(F.transform(fits, lambda r: r["site"])))
+    site = F.array_max(F.array(*fitting)) if fitting else F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
+    return urls.select("page", "url", "host", "path", site.alias("site"))
+
+
+def _pattern_verdicts(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Columns url, verdict for the addresses that some pattern matches."""
-    spark = urls.sparkSession
-    table = spark.createDataFrame([(i, r.pattern, list(r.tokens), r.verdict) for i, r in enumerate(rules)],
-                                  "rule_id int, pattern string, tokens array<string>, verdict string")
     words = F.array_distinct(F.split(F.lower("url"), "[^a-z0-9]+"))
-    literals = sorted({t for r in rules for t in r.tokens})
-    # Only tokens that some rule has can fetch one, so others are dropped before they become rows.
-    seen = urls.select("url", F.explode(F.array_intersect(words, F.array(*map(F.lit, literals)))).alias("token"))
+    literals = rules.select(F.explode("tokens").alias("token")).distinct()
+    # Only tokens that some rule has can fetch one.
+    seen = urls.select("url", F.explode(words).alias("token")).join(literals, "token", "left_semi")
     counts = seen.groupBy("token").agg(F.count("*").alias("n"))
-    rarest = (table.select("*", F.explode("tokens").alias("token")).join(counts, "token", "left")
-              .groupBy("rule_id", "pattern", "verdict")
+    rarest = (rules.select("*", F.explode("tokens").alias("token")).join(counts, "token", "left")
+              .groupBy("pattern", "verdict", "tokens")
               .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token")).alias("rarest"))
               .select(F.col("rarest.token").alias("token"), "pattern", F.col("verdict").alias("said")))
     candidates = seen.join(rarest, "token").where(F.expr("rlike(lower(url), pattern)"))
@@ -92,7 +107,7 @@ def _pattern_verdicts(urls: DataFrame, rules: tuple[PatternRule, ...]) -> DataFr
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
-               site_rules: tuple[SiteRule, ...] = SITE_RULES, pattern_rules: tuple[PatternRule, ...] = PATTERN_RULES,
+               site_rules: DataFrame | tuple[SiteRule, ...] = SITE_RULES, pattern_rules: DataFrame | tuple[PatternRule, ...] = PATTERN_RULES,
                default: str = "allow") -> DataFrame:
     """Judge every page's address.
 
@@ -101,16 +116,19 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     and those without ``://`` have an empty host and path and get ``default``
     unless a pattern matches.  Other columns are ignored.
 
-    The rule lists are arguments held in the plan, so their size does not
-    depend on the data.  Repeated addresses are judged once by the patterns.
+    Rules are short tuples or tables with the columns of ``SiteRule`` and
+    ``PatternRule``.  Spark broadcasts a table of rules only while it is small.
+    Repeated addresses are judged once by the patterns.
     """
+    spark = pages.sparkSession
+    if not isinstance(site_rules, DataFrame):
+        site_rules = rule_table(spark, site_rules, "host:string,path:string,verdict:string")
+    if not isinstance(pattern_rules, DataFrame):
+        pattern_rules = rule_table(spark, pattern_rules, "pattern:string,tokens:array<string>,verdict:string")
     own = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"))
     own = own.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    own = own.withColumn("site", _site_rule(F.col("host"), F.col("path"), site_rules))
-    if pattern_rules:
-        rest = own.where("site is null and url is not null").select("url").distinct()
-        own = own.join(_pattern_verdicts(rest, pattern_rules), "url", "left")
-    else:
-        own = own.withColumn("said", F.lit(None).cast("string"))
+    own = _with_site_rule(own, site_rules)
+    rest = own.where("site is null and url is not null").select("url").distinct()
+    own = own.join(_pattern_verdicts(rest, pattern_rules), "url", "left")
     return own.select(F.col("page").alias(id_col), "host", "path", F.col("site.rule").alias("rule"),
                       F.coalesce("site.verdict", "said", F.lit(default)).alias("verdict"))

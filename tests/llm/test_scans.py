@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import base64
 import gzip
+import math
 import random
 import re
 import urllib.parse
 
-from shelfwise.llm.license_scan import license_digest, scan_licenses
+from shelfwise.llm.license_scan import Notice, license_digest, scan_licenses
 from shelfwise.llm.secret_scan import Span, hidden_secrets, plain_secrets, scan_secrets, secret_digest
 from shelfwise.llm.url_rules import judge_urls
 
@@ -34,6 +35,54 @@ def test_urls(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_urls_against_long_rule_lists(spark):
+    rng = random.Random(3)
+    name = lambda: rng.choice("abcdefgh") + str(rng.randint(0, 60))
+    sites = {(".".join(name() for _ in range(rng.randint(1, 4))), "/" + "/".join(name() for _ in range(rng.randint(0, 2)))): rng.choice(["allow", "block"]) for _ in range(100_000)}
+    words = {f"w{i}": rng.choice(["allow", "block"]) for i in range(20_000)}
+    urls = [f"http://{'.'.join(name() for _ in range(rng.randint(1, 5)))}/{name()}/{name()}/w{rng.randint(0, 40_000)}-w{rng.randint(0, 40_000)}" for _ in range(2000)]
+    urls += [f"http://x.y.{host}{path}" for host, path in rng.sample(sorted(sites), 2000)]
+    want = []
+    for i, url in enumerate(urls):
+        host, _, path = url[7:].partition("/")
+        labels = host.split(".")
+        fits = [(len(h + p), h + p, v) for h in (".".join(labels[k:]) for k in range(len(labels))) for n in range(len(path) + 2)
+                for p in ["/" + path[:n]] if n <= len(path) and (v := sites.get((h, p)))]
+        said = {words[w] for w in re.split("[/-]", path) if w in words}
+        rule, verdict = max(fits)[1:] if fits else (None, min(said, default="allow"))
+        want.append((i, rule, verdict))
+    site_rules = spark.createDataFrame([(*k, v) for k, v in sites.items()], "host string, path string, verdict string")
+    patterns = spark.createDataFrame([(f"[/-]{w}(-|$)", [w, "http"], v) for w, v in words.items()], "pattern string, tokens array<string>, verdict string")
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = judge_urls(pages, site_rules=site_rules, pattern_rules=patterns).select("page_id", "rule", "verdict")
+    assert sorted(map(tuple, got.collect())) == want
+    assert {r.verdict for r in judge_urls(pages, site_rules=(), pattern_rules=(), default="block").collect()} == {"block"}
+
+
+def test_licences_equal_a_brute_force_search(spark):
+    rng = random.Random(5)
+    words = lambda n: [rng.choice("abcdef") for _ in range(n)]
+    notices = []
+    for i in range(60):
+        text = words(rng.randint(2, 9))
+        begin = rng.randrange(len(text) - 1)
+        notices.append(Notice(f"n{i}", " ".join(text), " ".join(text[begin:begin + rng.randint(1, 3)])))
+    texts = [words(rng.randint(0, 25)) for _ in range(300)]
+    rarity = {w: math.log(301 / (sum(w in t for t in texts) + 0.5)) + 0.01 for w in "abcdef"}
+    want = set()
+    for doc, text in enumerate(texts):
+        for notice in notices:
+            own, key = notice.text.split(), notice.key.split()
+            at = next(i for i in range(len(own)) if own[i:i + len(key)] == key)
+            for i in range(len(text) - len(own) + 1):
+                share = sum(rarity[a] for a, b in zip(own, text[i:]) if a == b) / sum(rarity[a] for a in own)
+                if text[i + at:i + at + len(key)] == key and share >= 0.7:
+                    want.add((doc, notice.label, i, round(share, 9)))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id int, text string")
+    got = [(r.doc_id, m.label, m.word, round(m.score, 9)) for r in scan_licenses(docs, (), tuple(notices)).collect() for m in r.matches]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
 def test_licences(spark):
     notice = ("Permission is hereby granted, free of charge, to each person obtaining a copy of this software and associated "
               "documentation files")  # one word differs from the licence
