@@ -3,8 +3,8 @@
 Every tree describes a vector by a long string of bits, each bit telling on which
 side of a random plane the vector lies, and keeps the strings sorted.  A query
 starts in every tree at the longest prefix it shares with any entry and shortens
-the prefixes of all trees together until enough candidates are found.  Candidates
-are then compared exactly.
+the prefixes of all trees together, bit by bit, until enough candidates are found.
+Candidates are then compared exactly.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ BITS = 32
 # Vectors and queries that one task holds at a time.
 SHARD = 16_384
 QUERY_BLOCK = 4_096
-# Entries that a query looks at in any case; small shards are seen nearly whole.
-LEAST_ENTRIES = 4_000
 
 
 class PrefixForest:
@@ -54,10 +52,16 @@ class PrefixForest:
         open_, level = np.arange(len(queries)), BITS
         while len(open_) and level > 0:
             step = BITS - level
+            before = low[:, open_], high[:, open_]
             for t in range(trees):
                 prefix = strings[t][open_] >> step
                 low[t, open_] = np.searchsorted(self.strings[t], prefix << step)
                 high[t, open_] = np.searchsorted(self.strings[t], (prefix + 1) << step)
+            if step:  # of the trees, only as many go up to this level as it takes
+                longer, now = before[1] - before[0], (high - low)[:, open_]
+                total = longer.sum(axis=0) + np.cumsum(now - longer, axis=0) - (now - longer)
+                stay = total >= wanted
+                low[:, open_], high[:, open_] = np.where(stay, before[0], low[:, open_]), np.where(stay, before[1], high[:, open_])
             open_ = open_[(high - low)[:, open_].sum(axis=0) < wanted]
             level -= 1
         low[:, open_], high[:, open_] = 0, n
@@ -74,7 +78,7 @@ def _usable(vector: Column) -> Column:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
-                       vector_col: str = "embedding", trees: int = 32, effort: float = 0.8) -> DataFrame:
+                       vector_col: str = "embedding", trees: int = 32, effort: float = 1.2) -> DataFrame:
     """The ``k`` nearest other rows found for each row that ``is_query`` selects.
 
     Returns query_id, rank (from 1), the neighbour's ``id_col`` and score (the
@@ -116,7 +120,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         out = [], [], []
         if asking.num_rows and stored.num_rows:
             forest, questions = PrefixForest(matrix(stored), trees), matrix(asking)
-            for q, found in enumerate(forest.candidates(questions, max(2 * (k + 1), LEAST_ENTRIES, int(effort * stored.num_rows)))):
+            for q, found in enumerate(forest.candidates(questions, max(2 * (k + 1), int(effort * stored.num_rows)))):
                 scores = forest.vectors[found] @ questions[q]
                 if len(found) > k + 1:  # rows as near as the last one stay: their ids decide
                     near = scores >= np.partition(scores, len(scores) - k - 1)[len(scores) - k - 1]

@@ -152,6 +152,15 @@ def test_neighbours_against_brute_force(spark):
     assert nearest_neighbours(rows.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_neighbours_among_several_shards(spark):
+    """More vectors than a task holds are searched with the same effort as few."""
+    vectors = np.random.default_rng(12).normal(size=(24_000, 16)).astype(np.float32).astype(float)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id int, embedding array<double>")
+    got = nearest_neighbours(rows, F.col("vec_id") % 200 == 0, k=10).toPandas().groupby("query_id").vec_id.agg(set)
+    hits = sum(len(own & set(np.argsort(-(vectors @ vectors[q]) + np.where(np.arange(24_000) == q, np.inf, 0))[:10])) for q, own in got.items())
+    assert len(got) == 120 and hits / 1200 >= 0.9
+
+
 def test_exact_stage_keeps_different_texts(spark):
     rows = [(1, "a b", "x"), (2, "a  b", "y"), (2, "other", "y"), (None, "alone", None), (None, "also alone", None),
             (None, "a b", None), (3, "twice", "x"), (3, "twice", "x"), (4, None, "x"), (5, "", "x")]
