@@ -40,10 +40,15 @@ def _rows_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return processed_from_tables(spark, tables_dir, distinct_rows=True)
 
 
+def _core_rows_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core columns of the processed catalogue with repeated rows removed, for reports that count rows."""
+    return processed_from_tables(spark, tables_dir, distinct_rows=True, core_only=True)
+
+
 def enrich_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The processed catalogue's core columns, from its stage written by market."""
     path = scratch_path(spark, "processed")
-    write_processed(_rows_view(spark, tables_dir).select(*PROCESSED_COLUMNS), path)
+    write_processed(_core_rows_view(spark, tables_dir).select(*PROCESSED_COLUMNS), path)
     return read_processed(spark, path)
 
 
