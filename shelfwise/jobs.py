@@ -157,7 +157,7 @@ def reach_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exclusive_models_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assortment.exclusive_models_list(_rows_view(spark, tables_dir))
+    return assortment.exclusive_models_list(_core_rows_view(spark, tables_dir))
 
 
 def market_pair_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
