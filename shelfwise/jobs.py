@@ -177,7 +177,7 @@ def approx_assortment_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalogue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assortment.catalogue_profile(_rows_view(spark, tables_dir), list(PROCESSED_COLUMNS))
+    return assortment.catalogue_profile(_core_rows_view(spark, tables_dir), list(PROCESSED_COLUMNS))
 
 
 def processed_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
