@@ -169,7 +169,7 @@ def category_mix_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unrated_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assortment.unrated_markets(_rows_view(spark, tables_dir))
+    return assortment.unrated_markets(_core_rows_view(spark, tables_dir))
 
 
 def approx_assortment_size(spark: SparkSession, tables_dir: str) -> DataFrame:
