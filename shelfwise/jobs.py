@@ -145,7 +145,7 @@ def overlap_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assortment.market_row_counts(_rows_view(spark, tables_dir))
+    return assortment.market_row_counts(_core_rows_view(spark, tables_dir))
 
 
 def model_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
