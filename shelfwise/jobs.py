@@ -181,7 +181,7 @@ def catalogue_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def processed_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assortment.processed_preview(_rows_view(spark, tables_dir))
+    return assortment.processed_preview(_core_rows_view(spark, tables_dir))
 
 
 # History across deliveries, from kept lines of the landed tables.
