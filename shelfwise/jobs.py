@@ -35,11 +35,6 @@ def _points_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return processed_from_tables(spark, tables_dir, distinct_rows=False)
 
 
-def _rows_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Processed catalogue with repeated rows removed, for reports that count rows."""
-    return processed_from_tables(spark, tables_dir, distinct_rows=True)
-
-
 def _core_rows_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core columns of the processed catalogue with repeated rows removed, for reports that count rows."""
     return processed_from_tables(spark, tables_dir, distinct_rows=True, core_only=True)
@@ -331,7 +326,7 @@ def dollar_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_weighted_price_level(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales.sales_weighted_price_level(_rows_view(spark, tables_dir), spark.read.parquet(f"{tables_dir}/unit_sales.parquet"))
+    return sales.sales_weighted_price_level(_core_rows_view(spark, tables_dir), spark.read.parquet(f"{tables_dir}/unit_sales.parquet"))
 
 
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
