@@ -39,3 +39,12 @@ def test_core_columns_shuffle_no_long_texts(spark, capsys):
 def test_audit_counts_distinct_rows_of_each_file(spark):
     lines, files = _delivered(spark, [(1, {"color": "x"}), (1, {"color": "x"}), (1, {"category": "x"}), (2, {"color": "x"}), (2, {"price_local": None})])
     assert {r.file_path: r.rows_kept for r in ingest_audit(lines, files).collect()} == {"drops/1/Shop_US.csv": 2, "drops/2/Shop_US.csv": 1}
+
+
+def test_whole_rows_are_dealt_once_by_market_and_model(spark, capsys):
+    lines, files = _delivered(spark, [(1, {"description": "blue"}), (2, {"description": "blue"})])
+    rows = clean_catalogue(lines, files)
+    rows.explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line and "file_path" not in line]
+    assert len(dealt) == 1 and "gtin" not in dealt[0]
+    assert rows.count() == 1
