@@ -139,3 +139,15 @@ def test_no_usable_file_is_a_clear_error(spark, tmp_path, workdir):
     with pytest.raises(NoUsableFilesError):
         ingest_market_files(spark, str(tmp_path), os.path.join(workdir, "cleaned"), "drops/*")
     assert not os.path.exists(os.path.join(workdir, "cleaned"))
+
+
+def test_records_are_not_shuffled_to_find_their_columns(spark, drops_root):
+    """Only headers go to other tasks, however large the files are."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to be sent whole
+    try:
+        _, lines = read_market_files(spark, drops_root, "drops/*")
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
