@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.exact import half_up_ratio
 from shelfwise.functions.prices import parse_marked_price, parse_price
-from shelfwise.operators.cleaning import KEPT, REJECTED, is_rollup, market_code
+from shelfwise.operators.cleaning import KEPT, REJECTED, is_rollup, market_code, row_digest
 from shelfwise.schema import REQUIRED_COLUMNS
 
 # Columns of a line that two copies of it share; the position, the file, the
@@ -118,32 +118,25 @@ def drop_completeness(classified: DataFrame, all_drops: DataFrame) -> DataFrame:
     )
 
 
-def _content_match(left: DataFrame, right: DataFrame, columns) -> Column:
-    cond = left["drop_id"] == right["drop_id"]
-    for c in columns:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def rollup_overlap_check(files: DataFrame, lines: DataFrame, columns=LINE_CONTENT) -> DataFrame:
     """Roll-up lines that repeat a market-file line of the same drop, per roll-up file.
 
     ``files`` are the delivered CSV files directly in drop folders, ``lines``
-    their lines.  Market lines are deduplicated on their content first, then
-    a null-safe semi-join keyed by drop and content marks the matches.
+    their lines.  Lines are compared by a digest of their content, which is all
+    that is shuffled: market lines once for each drop, roll-up lines by number.
     """
-    rollup = files.where(is_rollup(F.col("file_name"))).select("file_path", "drop_id")
-    market = files.where(~is_rollup(F.col("file_name"))).select("file_path", "drop_id")
-    r_lines = lines.join(rollup, "file_path").select("file_path", "drop_id", *columns)
-    m_lines = lines.join(market, "file_path").select("drop_id", *columns).distinct()
-    matched = (
-        r_lines.alias("r").join(m_lines.alias("m"), _content_match(r_lines, m_lines, columns), "left_semi")
-        .groupBy("file_path").agg(F.count(F.lit(1)).alias("matching_lines"))
-    )
-    total = r_lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
+    drops = files.select("file_path", "drop_id", is_rollup(F.col("file_name")).alias("_rollup"))
+    times = {f.name for f in lines.schema.fields if f.dataType.typeName() == "timestamp"}
+    texts = [(F.unix_micros(c) if c in times else F.col(c)).cast("string").alias(c) for c in columns]
+    content = lines.select("file_path", *texts).select("file_path", row_digest(columns).alias("_line"))
+    placed = content.join(F.broadcast(drops), "file_path")
+    r_lines = placed.where("_rollup").groupBy("file_path", "drop_id", "_line").agg(F.count("*").alias("_n"))
+    m_lines = placed.where("not _rollup").select("drop_id", "_line").distinct()
+    found = r_lines.join(m_lines.withColumn("_found", F.lit(True)), ["drop_id", "_line"], "left")
+    counts = found.groupBy("file_path").agg(F.sum("_n").alias("lines"), F.sum(F.when(F.col("_found"), F.col("_n"))).alias("matching_lines"))
     zero = F.lit(0).cast("long")
     return (
-        rollup.select("file_path").join(total, "file_path", "left").join(matched, "file_path", "left")
+        drops.where("_rollup").select("file_path").join(counts, "file_path", "left")
         .select("file_path", F.coalesce("lines", zero).alias("lines"),
                 F.coalesce("matching_lines", zero).alias("matching_lines"))
         .withColumn("unmatched_lines", F.col("lines") - F.col("matching_lines"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shelfwise.operators.enrichment import enrich_catalogue
-from shelfwise.plans import analytics, assortment, pricing, promotions
+from shelfwise.plans import analytics, assortment, pricing, promotions, quality
 
 ROWS = [
     ("US", "A", "9", "100", "70"), ("US", "A", "10", "100", "70"), ("US", "A", "11", "100", None),
@@ -147,3 +147,17 @@ def test_catalogue_profile(catalogue):
     assert prof["exchange_rate_to_usd"] == (11, 2, 3)
     assert prof["price_usd"] == (11, 3, 4)
     assert prof["is_on_sale"] == (11, 0, 2)
+
+
+def test_rollup_lines_are_matched_by_digest(spark):
+    files = spark.createDataFrame([("d1/Shop_FR.csv", "Shop_FR.csv", 1), ("d1/Global.csv", "Global.csv", 1), ("d2/Global.csv", "Global.csv", 2)],
+                                  "file_path string, file_name string, drop_id long")
+    # Made-up lines: the first two fields of the last one read the same as another's when joined.
+    lines = spark.createDataFrame(
+        [("d1/Shop_FR.csv", "ab", "c", None), ("d1/Shop_FR.csv", "x", None, "y"), ("d1/Global.csv", "ab", "c", None), ("d1/Global.csv", "ab", "c", None),
+         ("d1/Global.csv", "x", None, "y"), ("d1/Global.csv", "x", "y", None), ("d1/Global.csv", "a", "bc", None)],
+        "file_path string, product_name string, model_number string, description string")
+    check = quality.rollup_overlap_check(files, lines, ("product_name", "model_number", "description"))
+    assert sorted(rows(check)) == [("d1/Global.csv", 5, 3, 2), ("d2/Global.csv", 0, 0, 0)]
+    dealt = [line for line in check._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert dealt and not any("description" in line for line in dealt)
