@@ -10,7 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators.cleaning import classify_files, clean_catalogue
+from shelfwise.operators.enrichment import enrich_catalogue
 from shelfwise.plans import arrivals, pipeline, pricing
+from shelfwise.sources.market_files import read_market_files
 from shelfwise.sources.stages import MissingStageError, stage_complete
 
 H = "product_name,model_number,price_local,sale_price_local,size_label"
@@ -208,3 +211,16 @@ def test_export_to_embedded_database(spark, delivered, rates, tmp_path):
     from shelfwise.sources.jdbc import read_jdbc
     names = {r[0] for r in read_jdbc(spark, url, "SELECT CONGLOMERATENAME FROM SYS.SYSCONGLOMERATES").collect()}
     assert {"GLOBAL_CATALOGUE_MARKET_IDX", "GLOBAL_CATALOGUE_MODEL_IDX"} <= names
+
+
+def test_rows_dealt_for_the_serving_table_are_shuffled_once(spark, delivered, rates, tmp_path, capsys):
+    files, lines = read_market_files(spark, delivered, "drops/*")
+    dealt = enrich_catalogue(clean_catalogue(lines, classify_files(files), model_buckets=4), rates)
+    dealt.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    plain = enrich_catalogue(clean_catalogue(lines, classify_files(files)), rates)
+    pipeline.publish_catalogue(spark, dealt, str(tmp_path / "serving"), "dealt_test", model_buckets=4, dealt=True)
+    served = spark.table("dealt_test").select(*plain.columns)
+    assert served.exceptAll(plain).count() == plain.exceptAll(served).count() == 0
+    stored = [f for f in served.inputFiles() if "country_code=US" in f]
+    assert len(stored) == len({f.rsplit("_", 1)[1] for f in stored})  # one file for each bucket
