@@ -224,3 +224,12 @@ def test_rows_dealt_for_the_serving_table_are_shuffled_once(spark, delivered, ra
     assert served.exceptAll(plain).count() == plain.exceptAll(served).count() == 0
     stored = [f for f in served.inputFiles() if "country_code=US" in f]
     assert len(stored) == len({f.rsplit("_", 1)[1] for f in stored})  # one file for each bucket
+
+
+def test_stages_take_dealt_rows_as_they_lie(spark, delivered, rates, tmp_path):
+    cleaned = str(tmp_path / "cleaned")
+    pipeline.ingest_market_files(spark, delivered, cleaned, "drops/*", model_buckets=4)
+    plain = pipeline.enrich_stage(spark, cleaned, rates, str(tmp_path / "plain"))
+    dealt = pipeline.enrich_stage(spark, cleaned, rates, str(tmp_path / "dealt"), dealt=True)
+    assert dealt.columns == plain.columns
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, plain.collect()))
