@@ -233,3 +233,13 @@ def test_stages_take_dealt_rows_as_they_lie(spark, delivered, rates, tmp_path):
     dealt = pipeline.enrich_stage(spark, cleaned, rates, str(tmp_path / "dealt"), dealt=True)
     assert dealt.columns == plain.columns
     assert sorted(map(str, dealt.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_a_delivery_rewrites_only_its_days(spark, tmp_path):
+    root, stage = str(tmp_path / "in"), str(tmp_path / "stage")
+    header = "product_name,model_number,price_local,captured_at\n"
+    for day in ("01", "02"):  # made-up lines of eight markets
+        _write(root, f"d{day}", {f"Shop_{m}.csv": f"{header}Runner,A,1,2026-01-{day} 00:00:00.000000\n" for m in ("US", "GB", "FR", "DE", "JP", "IT", "ES", "MX")})
+        assert arrivals.take_in_files(spark, os.path.join(root, "drops"), stage).count() == 8 * int(day)
+    log = spark.read.parquet(f"{stage}/log")
+    assert [r[0] for r in log.groupBy("commit").count().orderBy("commit").select("count").collect()] == [1, 1]
