@@ -243,3 +243,16 @@ def test_a_delivery_rewrites_only_its_days(spark, tmp_path):
         assert arrivals.take_in_files(spark, os.path.join(root, "drops"), stage).count() == 8 * int(day)
     log = spark.read.parquet(f"{stage}/log")
     assert [r[0] for r in log.groupBy("commit").count().orderBy("commit").select("count").collect()] == [1, 1]
+
+
+def test_files_sent_again_rewrite_only_their_days(spark, tmp_path):
+    root, stage = str(tmp_path / "in"), str(tmp_path / "stage")
+    lines = lambda day, *models: "product_name,model_number,price_local,captured_at\n" + "".join(f"Runner,{m},1,2026-01-{day} 00:00:00.000000\n" for m in models)
+    markets = ("US", "GB", "FR", "DE", "JP", "IT", "ES", "MX")
+    for day in ("01", "02"):  # made-up lines
+        _write(root, f"d{day}", {f"Shop_{m}.csv": lines(day, "A", "B") for m in markets})
+    assert arrivals.take_in_files(spark, os.path.join(root, "drops"), stage).count() == 32
+    _write(root, "d02", {f"Shop_{m}.csv": lines("02", "C") for m in markets})
+    rows = arrivals.take_in_files(spark, os.path.join(root, "drops"), stage)
+    assert sorted({(r.captured_at[8:10], r.model_number) for r in rows.collect()}) == [("01", "A"), ("01", "B"), ("02", "C")]
+    assert spark.read.parquet(f"{stage}/log").where("commit = 2").count() == 1
