@@ -4,13 +4,15 @@ Phrases are beginnings of suffixes: the words from one place on, up to the longe
 phrase.  Suffixes are dealt to tasks in the order of their leading words, and each
 task sorts its own by three-way partitioning, word by word.  A part of suffixes that
 are equal so far is a phrase, and its size the phrase's count; parts that are too
-small are given up with all that they hold.  Beginnings that are rare in the whole
-corpus are known from a first pass over the texts and never dealt out.
+small are given up with all that they hold.  Word pairs and triples that are rare in
+the whole corpus are known from earlier passes over the texts; suffixes end before the
+first of them, so most places of a common pair are dealt out as one row for each task.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -36,7 +38,8 @@ SUFFIXES_PER_TASK = 4_000_000
 SUMMED_AT_ONCE = 1_000_000
 # Bytes of text whose words are handled together; each takes about 20 bytes of memory.
 TEXT_AT_ONCE = 1 << 20
-# Bits that say which word pairs are frequent: 8 MB.  Fewer let more rare pairs pass, which costs time but changes no result.
+# Bits that say which word pairs are frequent, and as many for triples: 8 MB each, and 64 MB for each task that counts triples.
+# Fewer let more rare ones pass, which costs time but changes no result.
 PAIR_BITS = 26
 _BITMAP = 1 << 15  # bits in one of Spark's bitmaps
 
@@ -60,6 +63,11 @@ class _Places:
         follower = np.append(self.hashes[1:], np.uint64(0))[:n]
         self.pairs = mix(mix(self.hashes + self.seed) + follower)
 
+    def triples(self, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where two pairs marked in ``often`` follow each other, and the hashes of their three words."""
+        at = np.flatnonzero(often[:-1] & often[1:])
+        return at, mix(self.pairs[at] + self.hashes[at + 2])
+
     def text(self, i: int, n_words: int = 1) -> str:
         end = self.starts[i + n_words] if i + n_words < len(self.starts) else len(self.data)
         return b" ".join(self.data[self.starts[i]:end].rstrip(_SEPARATORS).lower().split()).decode()
@@ -110,16 +118,107 @@ def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist([{"lang": lang, "n": n} for lang, n in totals.items() if n], schema)
 
 
-def _bits(pairs: DataFrame, bits: int) -> np.ndarray:
-    """A bit for each hash of ``pairs``, at most 2**bits of them, as bytes."""
-    place = F.shiftrightunsigned("pair", 64 - bits)
-    found = pairs.groupBy((place / _BITMAP).cast("int").alias("block")).agg(F.bitmap_construct_agg(place % _BITMAP).alias("bitmap"))
+def _collect_bits(blocks: DataFrame, bits: int) -> np.ndarray:
+    """The 2**bits bits of the rows (block, bitmap) in ``blocks``, as bytes."""
     out = np.zeros((max(1, (1 << bits) // _BITMAP), _BITMAP // 8), np.uint8)
-    for block, bitmap in found.collect():
+    for block, bitmap in blocks.collect():
         out[block] = np.frombuffer(bitmap, np.uint8)
     return out.ravel()
 
 
+def _pair_bits(pairs: DataFrame, bits: int) -> np.ndarray:
+    """A bit for each hash of ``pairs``."""
+    place = F.shiftrightunsigned("pair", 64 - bits)
+    return _collect_bits(pairs.groupBy((place / _BITMAP).cast("int").alias("block")).agg(F.bitmap_construct_agg(place % _BITMAP).alias("bitmap")), bits)
+
+
+def _place(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _marked(hashes: np.ndarray, marks: np.ndarray, bits: int) -> np.ndarray:
+    place = _place(hashes, bits)
+    return (marks[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _triple_bits(rows: DataFrame, frequent: np.ndarray, least: int, bits: int) -> np.ndarray:
+    """A bit for each hash of three words that may have ``least`` places; ``frequent`` marks the pairs that have.
+
+    Triples whose hashes begin alike are counted together, so a few rare ones are
+    marked too, but no frequent one is missed.  Counts stop at 255.
+    """
+    enough = min(least, 255)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(max(1 << bits, _BITMAP), np.uint8)
+        for batch in text_chunks(batches, limit=TEXT_AT_ONCE):
+            places = _Places(batch)
+            _, keys = places.triples(places.goes_on & _marked(places.pairs, frequent, bits))
+            place, n = np.unique(_place(keys, bits), return_counts=True)
+            seen[place] = np.minimum(seen[place] + n, 255)
+        blocks = seen.reshape(-1, _BITMAP)
+        filled = np.flatnonzero(blocks.any(axis=1))
+        yield pa.record_batch([pa.array(filled, pa.int32()), pa.array([zlib.compress(blocks[b], 1) for b in filled], pa.binary())], names=["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
+                own = np.frombuffer(zlib.decompress(counts.as_py()), np.uint8).astype(np.uint16)
+                total[block] = np.minimum(total[block] + own, 255) if block in total else own
+        marks = [np.packbits(n >= enough, bitorder="little").tobytes() for n in total.values()]
+        yield pa.record_batch([pa.array(list(total), pa.int32()), pa.array(marks, pa.binary())], names=["block", "bitmap"])
+
+    return _collect_bits(rows.mapInArrow(count, "block int, counts binary").repartition("block").mapInArrow(add, "block int, bitmap binary"), bits)
+
+
+def known_beginnings(rows: DataFrame, least: int) -> DataFrame:
+    """Words and (by hash) word pairs with ``least`` places, and the number of all words of each language."""
+    # The tasks have summed what they saw; summing it again before the shuffle would only take memory.
+    return (rows.mapInArrow(_beginnings, "lang string, phrase string, pair long, n long").repartition("lang", "phrase", "pair")
+            .groupBy("lang", "phrase", "pair").agg(F.sum("n").alias("n"))
+            .where((F.col("n") >= least) | F.col("phrase").isNull() & F.col("pair").isNull()))
+
+
+def frequent_suffixes(rows: DataFrame, pairs: DataFrame, least: int, longest: int, bits: int = PAIR_BITS) -> DataFrame:
+    """Columns lang, phrase, n: what follows from each place of a frequent pair on, up to the first rare pair or triple.
+
+    ``pairs`` has the hashes of the frequent pairs.  Equal suffixes are summed in each task.
+    """
+    frequent = _pair_bits(pairs, bits)
+    triples = _triple_bits(rows, frequent, least, bits)
+
+    def summed(sums: _Sums) -> pa.RecordBatch:
+        _, columns, n = sums.take()
+        return pa.record_batch([*columns, pa.array(n)], names=["lang", "phrase", "n"])
+
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = _Sums()
+        for batch in text_chunks(batches, limit=TEXT_AT_ONCE):
+            places = _Places(batch)
+            often = places.goes_on & _marked(places.pairs, frequent, bits)
+            # A frequent phrase holds frequent triples only, so a suffix may end before the first rare one.
+            at, key = places.triples(often)
+            goes_on = np.zeros(len(often) + longest, bool)
+            goes_on[at[_marked(key, triples, bits)]] = True
+            at, key = np.flatnonzero(often), places.pairs[often]
+            length, open_ = np.full(len(at), 2), np.ones(len(at), bool)
+            hashes = np.append(places.hashes, np.zeros(longest, np.uint64))
+            for k in range(2, longest):
+                open_ &= goes_on[at + k - 2]
+                length += open_
+                key = np.where(open_, mix(key + hashes[at + k]), key)
+            key, first, n = np.unique(key, return_index=True, return_counts=True)
+            sums.add(key, n, pa.array([places.langs[i] for i in places.lang[at[first]]], pa.string()),
+                     pa.array([places.text(i, k) for i, k in zip(at[first], length[first])], pa.string()))
+            if sums.size > SUMMED_AT_ONCE:
+                yield summed(sums)
+        if sums.size:
+            yield summed(sums)
+
+    return rows.mapInArrow(suffixes, "lang string, phrase string, n long")
+
+
 def frequent_beginnings(columns: np.ndarray, counts: np.ndarray, edge: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """Three-way partitioning of the suffixes ``columns[:, i]``, which stand for ``counts[i]`` places each.
 
@@ -168,38 +267,8 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, lang_col:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-    # The tasks have summed what they saw; summing it again before the shuffle would only take memory.
-    known = (rows.mapInArrow(_beginnings, "lang string, phrase string, pair long, n long").repartition("lang", "phrase", "pair")
-             .groupBy("lang", "phrase", "pair").agg(F.sum("n").alias("n"))
-             .where((F.col("n") >= least) | F.col("phrase").isNull() & F.col("pair").isNull()).checkpoint())
+    known = known_beginnings(rows, least).checkpoint()
     pairs = known.where("pair is not null")
-    frequent = _bits(pairs, pair_bits)
-
-    def summed(sums: _Sums) -> pa.RecordBatch:
-        _, columns, n = sums.take()
-        return pa.record_batch([*columns, pa.array(n)], names=["lang", "phrase", "n"])
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = _Sums()
-        for batch in text_chunks(batches, limit=TEXT_AT_ONCE):
-            places = _Places(batch)
-            bit = (places.pairs >> np.uint64(64 - pair_bits)).astype(np.int64)
-            often = places.goes_on & (frequent[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
-            # A frequent phrase holds frequent pairs only, so a suffix may end before the first rare one.
-            at, key = np.flatnonzero(often), places.pairs[often]
-            length, open_ = np.full(len(at), 2), np.ones(len(at), bool)
-            padded, hashes = np.append(often, np.zeros(longest, bool)), np.append(places.hashes, np.zeros(longest, np.uint64))
-            for k in range(2, longest):
-                open_ &= padded[at + k - 1]
-                length += open_
-                key = np.where(open_, mix(key + hashes[at + k]), key)
-            key, first, n = np.unique(key, return_index=True, return_counts=True)
-            sums.add(key, n, pa.array([places.langs[i] for i in places.lang[at[first]]], pa.string()),
-                     pa.array([places.text(i, k) for i, k in zip(at[first], length[first])], pa.string()))
-            if sums.size > SUMMED_AT_ONCE:
-                yield summed(sums)
-        if sums.size:
-            yield summed(sums)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = [b for b in batches if b.num_rows]
@@ -219,7 +288,8 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5, lang_col:
                                   names=["lang", "phrase", "words", "n"])
 
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), (pairs.agg(F.sum("n")).first()[0] or 0) // suffixes_per_task)
-    found = (rows.mapInArrow(suffixes, "lang string, phrase string, n long").repartitionByRange(tasks, "lang", "phrase")
+    # Dealing by range reads its input twice; stored, the texts are searched only once.
+    found = (frequent_suffixes(rows, pairs, least, longest, pair_bits).checkpoint().repartitionByRange(tasks, "lang", "phrase")
              .mapInArrow(sort, "lang string, phrase string, words long, n long")
              .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     return known.where("pair is null").select("lang", "phrase", F.lit(1).cast("long").alias("words"), "n").union(found)

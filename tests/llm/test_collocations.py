@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shelfwise.llm.collocations import collocations, frequent_beginnings
+from shelfwise.llm.collocations import collocations, frequent_beginnings, frequent_suffixes, known_beginnings
 
 
 def expected(rows, least, longest, top):
@@ -63,3 +63,14 @@ def test_partitioning_finds_beginnings_also_across_tasks():
             for which, depth, n in frequent_beginnings(own.T, np.ones(len(own), np.int64), np.isin(np.arange(len(own)), [0, len(own) - 1]), 50):
                 total[tuple(own[which][:depth].tolist())] += n
         assert {k: n for k, n in total.items() if n >= 50} == {k: n for k, n in plain.items() if n >= 50}
+
+
+def test_suffixes_end_before_rare_triples(spark):
+    # Invented texts: every pair of words is frequent, but only one line comes often enough for longer phrases.
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice("abcdefghijklmnopqrst") for _ in range(400)) for _ in range(100)] + ["u v w x y"] * 60
+    rows = spark.createDataFrame([("en", text) for text in texts], "lang string, text string").repartition(4)
+    pairs = known_beginnings(rows, 50).where("pair is not null").checkpoint()
+    sent = frequent_suffixes(rows, pairs, 50, 5).groupBy("phrase").sum("n").collect()
+    assert {phrase for phrase, _ in sent if len(phrase.split()) > 2} == {"u v w x y", "v w x y", "w x y"}
+    assert sum(n for _, n in sent) == pairs.groupBy().sum("n").first()[0]
